@@ -1,0 +1,25 @@
+"""Join helpers: broadcast a lookup only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped whole to every task. Product and
+# organisation lookups stay far below this; anything larger is joined with a
+# shuffle, where adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its counted ``rows`` is within ``max_rows``."""
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a lookup only if it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large side
+    costs little more than reading its first rows.
+    """
+    return broadcast_if_small(df, df.limit(max_rows + 1).count(), max_rows)
