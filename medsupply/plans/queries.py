@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from medsupply.functions import clean_code, strip_ws
 from medsupply.operators import analytics, harmonise, quality, stationarity, timeseries
+from medsupply.plans.forecasting import lab
 from medsupply.plans.warehouse import FEED_ORDER, warehouse
 from medsupply.sources import catalog
 
@@ -379,3 +380,60 @@ def adf_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpss_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPSS level-stationarity test of every product cost series."""
     return stationarity.kpss_stationarity(_series(spark, data_dir))
+
+
+# -- forecasting -------------------------------------------------------------------------
+
+
+def _lab(spark: SparkSession, data_dir: str):
+    return lab(warehouse(spark, data_dir))
+
+
+def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag, window, trend and calendar features of the national series, labelled with next month."""
+    return _lab(spark, data_dir).features().drop("_idx")
+
+
+def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 features per national series most correlated with next month's value."""
+    return _lab(spark, data_dir).selection()
+
+
+def forest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest predictions of next month's national value on validation months."""
+    return _lab(spark, data_dir).validation_predictions("forest")
+
+
+def boosted_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted tree predictions of next month's national value on validation months."""
+    return _lab(spark, data_dir).validation_predictions("boosting")
+
+
+def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of candidate settings per national series and model family."""
+    return _lab(spark, data_dir).tuning()
+
+
+def ensemble_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain and inverse-error weighted blends of the member forecasts."""
+    return _lab(spark, data_dir).blends()
+
+
+def forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and MAPE of every model and blend per national series."""
+    return _lab(spark, data_dir).scores()
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised impurity importance of each selected feature per model and series."""
+    return _lab(spark, data_dir).importances()
+
+
+def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four future months of each national series with 95% bounds."""
+    return _lab(spark, data_dir).horizon()
+
+
+def product_forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-month cost forecast for every product series from one pooled forest."""
+    return _lab(spark, data_dir).panel()
