@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # Texts that spreadsheet exports use for an empty code cell.
 NULL_CODE_TEXTS = ("nan", "None", "")
 
+# White space stripped from both ends of a text: space, tab, line feed,
+# vertical tab, form feed and carriage return (the regular-expression \s set).
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,9 +26,10 @@ def _col(c: str | Column) -> Column:
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks).
 
-    ``trim`` only removes spaces, so a regular expression is used instead.
+    Plain ``trim`` only removes spaces; ``btrim`` with the white-space set
+    does the same job as a regular expression at a fraction of the cost.
     """
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_code(c: str | Column) -> Column:

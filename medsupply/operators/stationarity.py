@@ -1,8 +1,11 @@
 """Unit-root (ADF) and level-stationarity (KPSS) tests for every series at once.
 
-Spark groups the points by series key and ships each series, a few dozen
-months at most, to a Python worker as one pandas frame (``applyInPandas``,
-Arrow-batched). The per-series arithmetic is a small least-squares fit in
+Spark hash-partitions the points by series key and sorts each partition by
+key and month; one ``mapInPandas`` call per partition then walks the
+contiguous series in Arrow batches, holding back only the series that runs
+past the end of a batch. A series is a few dozen months, so a task holds one
+batch plus one series, and Python is entered once per partition rather than
+once per series. The per-series arithmetic is a small least-squares fit in
 NumPy; the distribution of the work is Spark's.
 """
 
@@ -51,12 +54,12 @@ def _ols(y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
 
 def _adf_design(y: np.ndarray, lags: int, start: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows t = start..n-1: Δy_t on [1, y_(t-1), Δy_(t-1) … Δy_(t-lags)]."""
+    n = len(y)
     dy = np.diff(y)  # dy[t-1] = y_t - y_(t-1)
-    rows = range(start, len(y))
-    target = np.array([dy[t - 1] for t in rows])
-    cols = [np.ones(len(rows)), np.array([y[t - 1] for t in rows])]
+    target = dy[start - 1 : n - 1]
+    cols = [np.ones(n - start), y[start - 1 : n - 1]]
     for j in range(1, lags + 1):
-        cols.append(np.array([dy[t - 1 - j] for t in rows]))
+        cols.append(dy[start - 1 - j : n - 1 - j])
     return target, np.column_stack(cols)
 
 
@@ -124,16 +127,33 @@ KPSS_SCHEMA = "n int, lags int, kpss_stat double, p_value double, non_stationary
 def _per_series(series: DataFrame, keys: Sequence[str], test, schema: str) -> DataFrame:
     keys = list(keys)
     key_schema = ", ".join(f"{k} {series.schema[k].dataType.simpleString()}" for k in keys)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        vals = pdf["value"].dropna().to_numpy()
-        res = test(vals)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(res)
-        return pd.DataFrame([row])
-
-    return series.select(*keys, "month", "value").groupBy(*keys).applyInPandas(run, f"{key_schema}, {schema}")
+    out_schema = f"{key_schema}, {schema}"
+    out_cols = keys + [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for key, g in pdf.groupby(keys, sort=False, dropna=False):
+            key = key if isinstance(key, tuple) else (key,)
+            rows.append({**dict(zip(keys, key)), **test(g["value"].dropna().to_numpy())})
+        return pd.DataFrame(rows, columns=out_cols)
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[keys].iloc[-1]
+            tail = (pdf[keys] == last).all(axis=1)
+            done, carry = pdf[~tail], pdf[tail]
+            if len(done):
+                yield finish(done)
+        if carry is not None and len(carry):
+            yield finish(carry)
+
+    points = series.select(*keys, "month", "value").repartition(*keys).sortWithinPartitions(*keys, "month")
+    return points.mapInPandas(run, out_schema)
 
 
 def adf_stationarity(series: DataFrame, keys: Sequence[str] = ("dataset", "VMP_AMP")) -> DataFrame:
