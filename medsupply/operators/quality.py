@@ -203,28 +203,70 @@ def _long_measures(curated: DataFrame, measures: Sequence[str]) -> DataFrame:
     return curated.select("dataset", F.inline(stacked)).where(F.col("v").isNotNull())
 
 
+def exact_quantiles(long: DataFrame, group: Sequence[str], probs: Sequence[float], value: str = "v") -> DataFrame:
+    """Exact quantiles per group, interpolating linearly at position p(n − 1).
+
+    No group is ever held in one task: distinct values are counted, range
+    partitioned across the cluster and sorted; each range slice learns its
+    offset within its group from a small table of slice totals, running
+    counts inside a slice give every value its rank interval, and a
+    broadcast of the (group × probability) targets picks the two values
+    around each target rank.
+    """
+    group = list(group)
+    counts = long.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    slices = counts.sparkSession.sparkContext.defaultParallelism * 2
+    # Checkpointed so that slice numbers stay fixed between the passes below.
+    ranged = counts.repartitionByRange(slices, *group, value).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("_slice", *group).agg(F.sum("_c").alias("_t"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *group, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_slice", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranged.join(F.broadcast(offsets), ["_slice", *group]).select(
+        *group, value, "_c", (F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0))).alias("_start")
+    )
+    sizes = totals.groupBy(*group).agg(F.sum("_t").alias("n"))
+    targets = sizes.select(
+        *group, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+    ).withColumn("_pos", F.col("p") * (F.col("n") - 1))
+    targets = targets.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
+    renamed = [f"_g{i}" for i in range(len(group))]
+    t = F.broadcast(targets.select(*[F.col(g).alias(r) for g, r in zip(group, renamed)], "p", "_pos", "_lo", "_hi"))
+
+    def hit(k: str) -> Column:
+        return (F.col(k) >= F.col("_start")) & (F.col(k) < F.col("_start") + F.col("_c"))
+
+    cond = F.col(group[0]) == F.col(renamed[0])
+    for g, r in zip(group[1:], renamed[1:]):
+        cond = cond & (F.col(g) == F.col(r))
+    picked = ranked.join(t, cond & (hit("_lo") | hit("_hi"))).select(
+        *group,
+        "p",
+        "_pos",
+        F.when(hit("_lo"), F.col(value)).alias("_v_lo"),
+        F.when(hit("_hi"), F.col(value)).alias("_v_hi"),
+    )
+    out = picked.groupBy(*group, "p").agg(F.max("_pos").alias("_pos"), F.max("_v_lo").alias("lo"), F.max("_v_hi").alias("hi"))
+    return out.select(*group, "p", (F.col("lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("hi") - F.col("lo"))).alias("q"))
+
+
 def numeric_profile(curated: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> DataFrame:
     """Exact five-number summary, 1.5 × IQR fences and outliers strictly outside them.
 
-    Quantiles interpolate linearly at position p(n − 1), as ``percentile`` does.
+    Quantiles interpolate linearly at position p(n − 1); they are computed by
+    :func:`exact_quantiles`, so no feed or measure is gathered into one task.
     """
     long = _long_measures(curated, measures)
-    stats = long.groupBy("dataset", "measure").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("min"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.max("v").alias("max"),
+    extremes = long.groupBy("dataset", "measure").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max")
     )
-    stats = stats.select(
-        "dataset",
-        "measure",
-        "n",
-        "min",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-        "max",
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = exact_quantiles(long, ["dataset", "measure"], [0.25, 0.5, 0.75])
+    wide = q.groupBy("dataset", "measure").agg(
+        F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
+        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
+        F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q3"),
+    )
+    stats = extremes.join(wide, ["dataset", "measure"]).withColumn("iqr", F.col("q3") - F.col("q1"))
     stats = stats.withColumn("lower_fence", F.col("q1") - 1.5 * F.col("iqr")).withColumn(
         "upper_fence", F.col("q3") + 1.5 * F.col("iqr")
     )
