@@ -125,7 +125,7 @@ class Warehouse:
         spec = FEEDS[feed]
         obs = Observation(f"input_rows_{feed}_{self.run_id}")
         rows = self.feed_rows(feed).observe(obs, F.count(F.lit(1)).alias("rows"))
-        files = checked_broadcast(self.files().select("file_id", "feed", "header"))
+        files = self.files().select("file_id", "feed", "header")
         df = self._stage(
             name,
             lambda: aggregate_feed(conform(rows, files, spec), spec),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medsupply.functions import MEASURE_TYPE, parse_measure
+from medsupply.operators.joins import checked_broadcast
 
 # The six interim measures, in output order.
 MEASURES = ("QUANTITY", "ITEMS", "TOTAL_QUANTITY", "ADQUSAGE", "NIC", "ACTUAL_COST")
@@ -81,8 +82,8 @@ def first_alias_index(header: Column, column: str) -> Column:
 def file_layouts(files: DataFrame, spec: FeedSpec) -> DataFrame:
     """Per delivered file of the feed: which alias supplies each interim column.
 
-    One row per file (the file catalog, not the data), so it is small enough
-    to broadcast even with hundreds of thousands of files.
+    One row per file (the file catalog, not the data); it is broadcast after
+    its row count is checked.
     """
     return files.filter(F.col("feed") == spec.name).select(
         "file_id",
@@ -128,7 +129,8 @@ def conform(rows: DataFrame, files: DataFrame, spec: FeedSpec) -> DataFrame:
     """
     cols = set(rows.columns)
     keep = ["file_id"] + [c for c in spec.source_columns if c in cols]
-    joined = spread_scan(rows.select(*keep)).join(F.broadcast(file_layouts(files, spec)), "file_id", "left")
+    layouts = checked_broadcast(file_layouts(files, spec))
+    joined = spread_scan(rows.select(*keep)).join(layouts, "file_id", "left")
     out = []
     for i, c in enumerate(spec.interim_columns):
         value = _source_value(cols, c, i)
