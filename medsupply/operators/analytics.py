@@ -350,3 +350,37 @@ def approx_distinct_products(curated: DataFrame, rsd: float = 0.01) -> DataFrame
     return curated.groupBy("dataset", "YEAR_MONTH").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("VMP_AMP", rsd).alias("products")
     )
+
+
+def shortage_onsets(curated: DataFrame) -> DataFrame:
+    """Per dataset and month: products flagged, newly in shortage, and continuing from last month.
+
+    A product is new in shortage in month m when it is flagged in m and was
+    not flagged in m − 1 (no rows that month count as not flagged). Flags are
+    first reduced to one row per product and month, so the window runs over
+    series bounded by the number of months.
+    """
+    flags = (
+        curated.where(F.col("VMP_AMP").isNotNull())
+        .withColumn("month", parse_month("YEAR_MONTH"))
+        .where(F.col("month").isNotNull())
+        .groupBy("dataset", "VMP_AMP", "month")
+        .agg(F.max("GenericShortage").alias("flag"))
+    )
+    w = Window.partitionBy("dataset", "VMP_AMP").orderBy("month")
+    prev_flagged = (F.lag("month").over(w) == F.add_months("month", -1)) & (F.lag("flag").over(w) == 1)
+    marked = flags.withColumn("_prev", F.coalesce(prev_flagged, F.lit(False)))
+    flagged = F.col("flag") == 1
+    return marked.groupBy("dataset", "month").agg(
+        F.count_if(flagged).alias("flagged_products"),
+        F.count_if(flagged & ~F.col("_prev")).alias("new_in_shortage"),
+        F.count_if(flagged & F.col("_prev")).alias("continuing"),
+    ).select("dataset", F.date_format("month", "yyyyMM").alias("YEAR_MONTH"), "month", "flagged_products", "new_in_shortage", "continuing")
+
+
+def regional_shortage_trend(curated: DataFrame, datasets: Sequence[str] = ("EPD", "SCMD")) -> DataFrame:
+    """Monthly share of pooled prescribing and hospital rows in shortage, per region."""
+    rows = curated.where(F.col("dataset").isin(*datasets) & F.col("REGION_NAME").isNotNull())
+    return rows.groupBy("REGION_NAME", "YEAR_MONTH").agg(
+        F.count(F.lit(1)).alias("rows"), (F.avg("GenericShortage") * 100.0).alias("shortage_rate")
+    )

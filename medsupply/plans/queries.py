@@ -437,3 +437,16 @@ def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-month cost forecast for every product series from one pooled forest."""
     return _lab(spark, data_dir).panel()
+
+
+# -- shortage signals ----------------------------------------------------------------------
+
+
+def shortage_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products flagged, newly in shortage and continuing, per feed and month."""
+    return analytics.shortage_onsets(warehouse(spark, data_dir).curated())
+
+
+def regional_shortage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly shortage rate of pooled prescribing and hospital rows per region."""
+    return analytics.regional_shortage_trend(warehouse(spark, data_dir).curated())
