@@ -9,7 +9,7 @@ def load(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def oracle_queries() -> dict[str, str]:
+def queries_with_sql() -> dict[str, str]:
     """Query name → SQL over the delivered tables, for every query with reference SQL."""
     out = {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):

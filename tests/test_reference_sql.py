@@ -6,7 +6,7 @@ from compare import diff, duckdb_for
 from medsupply.plans import queries
 from medsupply.plans import sql
 
-NAMES = sorted(sql.oracle_queries())
+NAMES = sorted(sql.queries_with_sql())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
