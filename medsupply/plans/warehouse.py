@@ -85,10 +85,13 @@ class Warehouse:
         sort_by: Sequence[str] = (),
     ) -> DataFrame:
         if name not in self._frames:
-            df = build().select(*schema.fieldNames())
+            # The row count is observed during the write, so no extra job counts the stage.
+            obs = Observation(f"rows_{uuid.uuid4().hex}")
+            df = build().select(*schema.fieldNames()).observe(obs, F.count(F.lit(1)).alias("rows"))
             if sort_by:
                 df = df.sortWithinPartitions(*sort_by)
             write_stage(df, self.path(name), partition_by)
+            self._rows[name] = int(obs.get["rows"])
             out = read_stage(self.spark, self.path(name), schema)
             # Partition folders cannot hold '', which the stages use for a blank key.
             for c in partition_by:
@@ -97,7 +100,7 @@ class Warehouse:
         return self._frames[name]
 
     def rows(self, name: str) -> int:
-        """Row count of a written stage (read from Parquet footers)."""
+        """Row count of a written stage (observed while it was written)."""
         if name not in self._rows:
             self._rows[name] = self._frames[name].count()
         return self._rows[name]
