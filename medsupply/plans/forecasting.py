@@ -30,6 +30,8 @@ Z_95 = 1.96
 PANEL_MIN_MONTHS = 24
 PANEL_FOREST = {"numTrees": 100, "maxDepth": 8, "featureSubsetStrategy": "onethird"}
 SEED = 42
+# Model fits run concurrently, each a chain of small jobs.
+FIT_THREADS = 4
 
 # Candidate settings searched per model family when tuning.
 TUNING_GRID = {
@@ -103,24 +105,32 @@ class ForecastLab:
             df = df.where(F.col("is_validation") == validation)
         return df
 
+    def _fit(self, family: str, scope: str, series: str):
+        settings = forecast.FOREST_SETTINGS if family == "forest" else forecast.BOOSTING_SETTINGS
+        fit = forecast.fit_forest if family == "forest" else forecast.fit_boosting
+        rows = self._rows(series, False if scope == "train" else None)
+        # A national series has one row per month: one partition holds it.
+        return fit(rows, self.chosen()[series], settings[series], SEED, partitions=1)
+
+    def fit_models(self, wanted: list[tuple[str, str]]) -> None:
+        """Fit every missing (family, scope) model set at once.
+
+        Each fit is a chain of small Spark jobs, so independent fits run
+        concurrently from a thread pool and overlap on the cluster.
+        """
+        missing = [(f, s) for f, s in wanted if f"models/{f}/{s}" not in self._cache]
+        tasks = [(f, s, series) for f, s in missing for series in self.chosen()]
+        if not tasks:
+            return
+        with ThreadPoolExecutor(max_workers=min(len(tasks), FIT_THREADS)) as pool:
+            fitted = list(pool.map(lambda t: self._fit(*t), tasks))
+        for (f, s, series), model in zip(tasks, fitted):
+            self._cache.setdefault(f"models/{f}/{s}", {})[series] = model
+
     def models(self, family: str, scope: str = "train") -> dict:
         """Fitted models per series; ``scope`` 'train' uses training rows, 'all' every labelled row."""
-
-        def build() -> dict:
-            settings = forecast.FOREST_SETTINGS if family == "forest" else forecast.BOOSTING_SETTINGS
-            fit = forecast.fit_forest if family == "forest" else forecast.fit_boosting
-            chosen = self.chosen()
-
-            def one(series: str):
-                rows = self._rows(series, False if scope == "train" else None)
-                # A national series has one row per month: one partition holds it.
-                return fit(rows, chosen[series], settings[series], SEED, partitions=1)
-
-            with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
-                fitted = dict(zip(chosen, pool.map(one, chosen)))
-            return fitted
-
-        return self._memo(f"models/{family}/{scope}", build)
+        self.fit_models([(family, scope)])
+        return self._cache[f"models/{family}/{scope}"]
 
     def validation_predictions(self, family: str) -> DataFrame:
         """(series, month, actual, predicted) on validation months for one model family."""
@@ -163,6 +173,7 @@ class ForecastLab:
 
     def horizon(self, steps: int = HORIZON) -> DataFrame:
         """Future months predicted step by step, each prediction feeding the next month's features."""
+        self.fit_models([("boosting", "all"), ("boosting", "train")])
         models = self.models("boosting", "all")
         resid = self.validation_predictions("boosting").groupBy("series").agg(
             F.stddev_samp(F.col("actual") - F.col("predicted")).alias("prediction_std")
@@ -197,16 +208,19 @@ class ForecastLab:
 
     def tuning(self) -> DataFrame:
         """Validation MAE of every candidate setting per series and family, best first."""
-        rows = []
-        for family, grid in TUNING_GRID.items():
+        chosen = self.chosen()
+        candidates = [(family, series, settings) for family, grid in TUNING_GRID.items() for series in chosen for settings in grid]
+
+        def evaluate(candidate):
+            family, series, settings = candidate
             fit = forecast.fit_forest if family == "forest" else forecast.fit_boosting
-            for series, feats in self.chosen().items():
-                train, valid = self._rows(series, False), self._rows(series, True)
-                for settings in grid:
-                    model = fit(train, feats, settings, SEED, partitions=1)
-                    pred = forecast.predict(model, valid, feats)
-                    mae = pred.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
-                    rows.append((series, family, str(sorted(settings.items())), float(mae) if mae is not None else None))
+            model = fit(self._rows(series, False), chosen[series], settings, SEED, partitions=1)
+            pred = forecast.predict(model, self._rows(series, True), chosen[series])
+            mae = pred.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+            return (series, family, str(sorted(settings.items())), float(mae) if mae is not None else None)
+
+        with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+            rows = list(pool.map(evaluate, candidates))
         df = self.w.spark.createDataFrame(rows, "series string, family string, settings string, val_mae double")
         w = Window.partitionBy("series", "family").orderBy(F.col("val_mae").asc_nulls_last(), "settings")
         ranked = df.withColumn("rank", F.row_number().over(w).cast("int"))

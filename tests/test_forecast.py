@@ -80,3 +80,20 @@ def test_forest_predicts_within_training_labels(spark):
     assert all(lo <= p["prediction"] <= hi for p in pred)
     again = forecast.predict(forecast.fit_forest(train, feats, {"numTrees": 20, "maxDepth": 3}, 1, partitions=1), split.where("is_validation"), feats).collect()
     assert [p["prediction"] for p in pred] == [p["prediction"] for p in again]
+
+
+def test_boosting_beats_the_mean_on_training_rows_and_importances_sum_to_one(spark):
+    rng = np.random.default_rng(4)
+    s = _national(spark, 800 + np.cumsum(rng.normal(8, 20, 36)))
+    split = forecast.split_months(forecast.series_features(s, ["series"]), ["series"])
+    feats = forecast.DOUBLE_FEATURES[:25]
+    train = split.where(~F.col("is_validation"))
+    model = forecast.fit_boosting(train, feats, {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3, "subsamplingRate": 0.9}, 3, partitions=1)
+    pred = forecast.predict(model, train, feats)
+    mean = train.agg(F.avg("label")).first()[0]
+    mae_model = pred.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+    mae_mean = train.agg(F.avg(F.abs(F.col("label") - F.lit(mean)))).first()[0]
+    assert mae_model < mae_mean
+    assert all(np.isfinite(r["prediction"]) for r in forecast.predict(model, split.where("is_validation"), feats).collect())
+    imp = forecast.importances(model, feats)
+    assert abs(sum(v for _, v in imp) - 1) < 1e-9 and min(v for _, v in imp) >= 0
