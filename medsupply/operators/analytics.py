@@ -21,10 +21,11 @@ from medsupply.sources.feeds import FACT_MEASURES
 
 def value_shares(df: DataFrame, column: str) -> DataFrame:
     """Count and percentage (1 dp, half to even) of each non-null value, largest first."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    # The window runs over one row per distinct value, not over the input rows.
-    total = F.sum("rows").over(Window.partitionBy())
-    return counts.select("value", "rows", pct(F.col("rows"), total, 1).alias("pct")).orderBy(
+    present = df.where(F.col(column).isNotNull())
+    counts = present.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    # The total is one number, taken before the shares so no window gathers every value.
+    total = present.count()
+    return counts.select("value", "rows", pct(F.col("rows"), F.lit(total), 1).alias("pct")).orderBy(
         F.col("rows").desc(), F.col("value")
     )
 
