@@ -10,8 +10,10 @@ re-running the pipeline. Stages are built on first use and memoised.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -66,6 +68,9 @@ class Warehouse:
         self.run_dir = f"{self.out_dir}/runs/{self.run_id}"
         self._frames: dict[str, DataFrame] = {}
         self._rows: dict[str, int] = {}
+        # Stages may be requested from several threads; each is built once under its own lock.
+        self._locks: dict[str, threading.Lock] = {}
+        self._locks_guard = threading.Lock()
         self._ledger: DataFrame | None = None
 
     # -- plumbing -----------------------------------------------------------------
@@ -83,6 +88,19 @@ class Warehouse:
         schema: StructType,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+    ) -> DataFrame:
+        with self._locks_guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            return self._build_stage(name, build, schema, partition_by, sort_by)
+
+    def _build_stage(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        schema: StructType,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str],
     ) -> DataFrame:
         if name not in self._frames:
             # The row count is observed during the write, so no extra job counts the stage.
@@ -141,9 +159,12 @@ class Warehouse:
         """Ingest every feed and append one ledger row per feed for this run."""
         if self._ledger is None:
             periods = {r["feed"]: (r["period_lo"], r["period_hi"]) for r in catalog.file_period_range(self.files()).collect()}
+            # The feeds are independent jobs; submitting them together lets their stages overlap.
+            with ThreadPoolExecutor(max_workers=len(FEED_ORDER)) as pool:
+                ingested = dict(zip(FEED_ORDER, pool.map(self._ingest, FEED_ORDER)))
             entries = []
             for feed in FEED_ORDER:
-                df, obs = self._ingest(feed)
+                df, obs = ingested[feed]
                 total = int(obs.get["rows"]) if obs is not None else self.feed_rows(feed).count()
                 lo, hi = periods.get(feed, (catalog.NO_PERIOD, catalog.NO_PERIOD))
                 entries.append((self.run_id, feed, lo, hi, total, self.rows(f"interim/{feed}"), self.path(f"interim/{feed}")))
@@ -206,6 +227,9 @@ class Warehouse:
         )
 
     def harmonised_feeds(self) -> dict[str, DataFrame]:
+        """All three harmonised feeds; prescribing and dispensing run concurrently, hospital after prescribing."""
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(self.harmonised, ("EPD", "PCA")))
         return {f: self.harmonised(f) for f in FEED_ORDER}
 
     # -- product dimension -----------------------------------------------------------
