@@ -63,6 +63,51 @@ def _adf_design(y: np.ndarray, lags: int, start: int) -> tuple[np.ndarray, np.nd
     return target, np.column_stack(cols)
 
 
+def _aic(ssr: float, nobs: int, k: int) -> float:
+    llf = -nobs / 2 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1) if ssr > 0 else math.inf
+    return -2 * llf + 2 * k
+
+
+def _aic_lags_by_loop(y: np.ndarray, maxlag: int) -> int:
+    """Lag count with the lowest AIC, fitting each candidate on the common sample."""
+    best, best_aic = 0, math.inf
+    for p in range(maxlag + 1):
+        target, x = _adf_design(y, p, maxlag + 1)
+        _, ssr, _ = _ols(target, x)
+        aic = _aic(ssr, len(target), x.shape[1])
+        if aic < best_aic:
+            best, best_aic = p, aic
+    return best
+
+
+def _aic_lags(y: np.ndarray, maxlag: int) -> int:
+    """Lag count with the lowest AIC, from one QR decomposition of the widest design.
+
+    The candidate models are prefixes of the widest design's columns, so the
+    residual sum of squares of every candidate follows from the rotated
+    target: SSR(k columns) = |y|² − Σ_{i<k} (Qᵀy)_i². A rank-deficient design
+    falls back to fitting each candidate.
+    """
+    target, x = _adf_design(y, maxlag, maxlag + 1)
+    nobs = len(target)
+    if nobs < x.shape[1]:
+        return _aic_lags_by_loop(y, maxlag)
+    q, r = np.linalg.qr(x)
+    diag = np.abs(np.diag(r))
+    if diag.min() <= 1e-10 * max(diag.max(), 1.0):
+        return _aic_lags_by_loop(y, maxlag)
+    z = q.T @ target
+    total = float(target @ target)
+    best, best_aic = 0, math.inf
+    for p in range(maxlag + 1):
+        k = 2 + p
+        ssr = max(total - float(z[:k] @ z[:k]), 0.0)
+        aic = _aic(ssr, nobs, k)
+        if aic < best_aic:
+            best, best_aic = p, aic
+    return best
+
+
 def adf_test(values: np.ndarray) -> dict:
     """Augmented Dickey-Fuller test with a constant and the lag count chosen by AIC."""
     y = np.asarray(values, dtype=float)
@@ -73,15 +118,7 @@ def adf_test(values: np.ndarray) -> dict:
         return {**out, "status": "too_short"}
     if np.ptp(y) == 0:
         return {**out, "status": "constant"}
-    best, best_aic = 0, math.inf
-    for p in range(maxlag + 1):
-        target, x = _adf_design(y, p, maxlag + 1)
-        nobs = len(target)
-        _, ssr, _ = _ols(target, x)
-        llf = -nobs / 2 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1) if ssr > 0 else math.inf
-        aic = -2 * llf + 2 * x.shape[1]
-        if aic < best_aic:
-            best, best_aic = p, aic
+    best = _aic_lags(y, maxlag)
     target, x = _adf_design(y, best, best + 1)
     beta, ssr, xtx_inv = _ols(target, x)
     dof = len(target) - x.shape[1]

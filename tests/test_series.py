@@ -123,3 +123,12 @@ def test_stationarity_verdicts_and_statuses(spark):
     assert adf["short"]["status"] == "too_short" and kpss["short"]["status"] == "too_short"
     direct = stationarity.kpss_test(noise)
     assert kpss["noise"]["kpss_stat"] == pytest.approx(direct["kpss_stat"]) and kpss["noise"]["lags"] == direct["lags"]
+
+
+def test_lag_choice_by_one_decomposition_equals_fitting_each_candidate():
+    rng = np.random.default_rng(21)
+    for n in (8, 12, 20, 36, 60):
+        for _ in range(20):
+            y = np.cumsum(rng.normal(size=n)) + rng.normal(size=n) * rng.uniform(0, 3)
+            maxlag = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
+            assert stationarity._aic_lags(y, maxlag) == stationarity._aic_lags_by_loop(y, maxlag)
