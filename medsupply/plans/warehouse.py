@@ -88,11 +88,12 @@ class Warehouse:
         schema: StructType,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        rebalance: bool = False,
     ) -> DataFrame:
         with self._locks_guard:
             lock = self._locks.setdefault(name, threading.Lock())
         with lock:
-            return self._build_stage(name, build, schema, partition_by, sort_by)
+            return self._build_stage(name, build, schema, partition_by, sort_by, rebalance)
 
     def _build_stage(
         self,
@@ -101,11 +102,16 @@ class Warehouse:
         schema: StructType,
         partition_by: Sequence[str],
         sort_by: Sequence[str],
+        rebalance: bool,
     ) -> DataFrame:
         if name not in self._frames:
             # The row count is observed during the write, so no extra job counts the stage.
             obs = Observation(f"rows_{uuid.uuid4().hex}")
             df = build().select(*schema.fieldNames()).observe(obs, F.count(F.lit(1)).alias("rows"))
+            if rebalance:
+                # Adaptive rebalancing gathers each partition value's rows into well-sized files,
+                # splitting a large value across tasks instead of one task per value.
+                df = df.hint("rebalance", *partition_by)
             if sort_by:
                 df = df.sortWithinPartitions(*sort_by)
             write_stage(df, self.path(name), partition_by)
@@ -152,6 +158,7 @@ class Warehouse:
             lambda: aggregate_feed(conform(rows, files, spec), spec),
             interim_schema(spec),
             partition_by=("YEAR_MONTH",),
+            rebalance=True,
         )
         return df, obs
 
