@@ -6,7 +6,6 @@ from medsupply.functions.numbers import (
     parse_measure,
     parse_month,
     pct,
-    sum_or_zero,
     valid_month,
     zero_measure,
 )
@@ -36,7 +35,6 @@ __all__ = [
     "parse_month",
     "pct",
     "strip_ws",
-    "sum_or_zero",
     "upper_form",
     "valid_month",
     "zero_measure",

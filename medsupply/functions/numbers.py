@@ -48,8 +48,3 @@ def pct(part: Column, whole: Column, digits: int) -> Column:
     """``100 × part / whole`` rounded half to even; null when ``whole`` is 0."""
     return F.bround(F.try_divide(part.cast("double") * 100.0, whole.cast("double")), digits)
 
-
-def sum_or_zero(c: str | Column) -> Column:
-    """Sum that gives 0 rather than null over an empty or all-null group."""
-    col = _col(c)
-    return F.coalesce(F.sum(col), F.lit(0).cast(MEASURE_TYPE))

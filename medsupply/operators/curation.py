@@ -17,7 +17,6 @@ from medsupply.functions import norm_level, strip_ws
 from medsupply.operators.harmonise import FACT_COLUMNS
 
 CURATED_COLUMNS = ("dataset",) + FACT_COLUMNS + ("GenericShortage",)
-STEPS = ("exclude", "remap", "keep_vmp", "flag", "purge")
 
 # Codes shorter than this are old-style codes that may have a replacement.
 SHORT_CODE_LENGTH = 11

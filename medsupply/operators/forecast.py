@@ -86,8 +86,7 @@ def series_features(series: DataFrame, keys: Sequence[str], carry: Sequence[str]
     cols += [F.when(full(k), F.try_divide(v, F.avg("value").over(frame(k)))).alias(f"value_vs_mean_{k}") for k in RATIO_WINDOWS]
     cols += [
         F.when(full(6), F.regr_slope("value", "_idx").over(frame(6))).alias("trend_slope_6"),
-        ((v - lag[3]) / 3).alias("momentum_3"),
-        ((v - lag[6]) / 6).alias("momentum_6"),
+        *[((v - lag[k]) / k).alias(f"momentum_{k}") for k in MOMENTUM],
         (v - 2 * lag[1] + lag[2]).alias("acceleration"),
         F.cos(2 * math.pi * F.quarter("month") / 4).alias("quarter_cos"),
         F.quarter("month").alias("quarter"),
