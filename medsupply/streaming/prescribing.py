@@ -17,6 +17,8 @@ local disk and checkpointed incrementally.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,6 +86,20 @@ def current_interim(spark: SparkSession, out_dir: str, spec: FeedSpec = EPD) ->
     return latest.select(*spec.dims, *[F.col(f"t.{m}").alias(m) for m in MEASURES])
 
 
+def snapshot_interim(spark: SparkSession, out_dir: str, spec: FeedSpec = EPD) -> tuple[str, DataFrame]:
+    """Write the current totals as an interim table partitioned by month; returns its path and rows.
+
+    Each snapshot goes to a new folder under ``out_dir/snapshots``, so readers
+    of an earlier snapshot are never disturbed and nothing is overwritten.
+    """
+    path = f"{out_dir.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
+    current = current_interim(spark, out_dir, spec)
+    current.hint("rebalance", "YEAR_MONTH").write.partitionBy("YEAR_MONTH").parquet(path)
+    schema = StructType.fromDDL(", ".join([f"{d} string" for d in spec.dims] + [f"{m} decimal(38,6)" for m in MEASURES]))
+    table = read_stage(spark, path, schema).withColumn("YEAR_MONTH", F.coalesce(F.col("YEAR_MONTH"), F.lit("")))
+    return path, table.select(*spec.dims, *MEASURES)
+
+
 def arrival_order(files: DataFrame, feed: str = "EPD") -> DataFrame:
     """Files of a feed in arrival order (delivered_at, then file_id), numbered from 1."""
     w = Window.orderBy("delivered_at", "file_id")
