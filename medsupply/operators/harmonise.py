@@ -125,3 +125,21 @@ def unmapped_impact(harmonised: dict[str, DataFrame], missing: DataFrame) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quarantine_summary(quarantines: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
+    """Per feed and month: quarantined rows, distinct unplaced keys, and their NIC and cost."""
+    parts = []
+    for name, df in quarantines.items():
+        parts.append(
+            df.groupBy("YEAR_MONTH").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_distinct(keys[name]).alias("unplaced_keys"),
+                F.sum("NIC").cast(MEASURE_TYPE).alias("NIC"),
+                F.sum("ACTUAL_COST").cast(MEASURE_TYPE).alias("ACTUAL_COST"),
+            ).select(F.lit(name).alias("dataset"), "*")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -450,3 +450,11 @@ def shortage_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_shortage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly shortage rate of pooled prescribing and hospital rows per region."""
     return analytics.regional_shortage_trend(warehouse(spark, data_dir).curated())
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, unplaced codes or trusts, and cost held back in each feed's quarantine, per month."""
+    w = warehouse(spark, data_dir)
+    w.harmonised_feeds()
+    quarantines = {f: w.quarantine(f) for f in FEED_ORDER}
+    return harmonise.quarantine_summary(quarantines, {"EPD": "BNF_CODE", "PCA": "BNF_CODE", "SCMD": "ODSCode"})
