@@ -347,13 +347,20 @@ def coherence_check(curated: DataFrame, measures: Sequence[str] = FACT_MEASURES)
     return g.select("dataset", "rows", "negative_rows", "below_quantity", pct(F.col("below_quantity"), F.col("rows"), 4).alias("below_pct"))
 
 
-def quality_report(run_id: str, per_table: dict[str, DataFrame], cross_table: dict[str, DataFrame]) -> DataFrame:
+def quality_report(
+    run_id: str, tables: DataFrame, per_table: dict[str, DataFrame], cross_table: dict[str, DataFrame]
+) -> DataFrame:
     """One nested JSON document combining every check per table and across tables.
 
     Each check's small result is folded to a JSON array per table; the
     fragments are then assembled into one document: ``{"run_id": …,
     "tables": {table: {check: [...]}}, "cross_table": {check: [...]}}``.
+    ``tables`` lists the tables (a ``dataset`` column); a check that found
+    nothing for a table appears as an empty array.
     """
+    grid = tables.select(
+        F.col("dataset").alias("scope"), F.explode(F.array(*[F.lit(n) for n in per_table])).alias("check")
+    )
     frags = []
     for name, df in per_table.items():
         cols = [c for c in df.columns if c != "dataset"]
@@ -368,8 +375,11 @@ def quality_report(run_id: str, per_table: dict[str, DataFrame], cross_table: di
                 F.lit(None).cast("string").alias("scope"), F.lit(name).alias("check"), "json"
             )
         )
-    member = F.concat(F.lit('"'), F.col("check"), F.lit('":'), F.col("json"))
-    per_scope = _union(frags).groupBy("scope").agg(
+    member = F.concat(F.lit('"'), F.col("check"), F.lit('":'), F.coalesce(F.col("json"), F.lit("[]")))
+    table_frags = _union(frags[: len(per_table)])
+    filled = grid.join(table_frags, ["scope", "check"], "left").select("scope", "check", "json")
+    everything = _union([filled] + frags[len(per_table) :])
+    per_scope = everything.groupBy("scope").agg(
         F.concat(F.lit("{"), F.concat_ws(",", F.array_sort(F.collect_list(member))), F.lit("}")).alias("json")
     )
     table_member = F.when(F.col("scope").isNotNull(), F.concat(F.lit('"'), F.col("scope"), F.lit('":'), F.col("json")))

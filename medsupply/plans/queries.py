@@ -341,8 +341,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "coherence": quality.coherence_check(c),
         "key_coverage": quality.key_coverage(c, dim),
     }
-    cross = {"code_consistency": quality.code_consistency(c, dim), "dates": date_check(spark, data_dir)}
-    return quality.quality_report(w.run_id, per_table, cross)
+    cross = {
+        "code_consistency": quality.code_consistency(c, dim),
+        "dates": date_check(spark, data_dir),
+        "curation_steps": w.curation_steps(),
+        "unmapped_impact": harmonise.unmapped_impact(w.harmonised_feeds(), w.missing_codes()),
+    }
+    return quality.quality_report(w.run_id, c.select("dataset").distinct(), per_table, cross)
 
 
 # -- product series --------------------------------------------------------------------
