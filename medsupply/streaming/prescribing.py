@@ -6,8 +6,9 @@ batch ingest does it and summed into a streaming aggregation whose state
 holds the running totals per interim key, so a late file or a late row simply
 updates the totals of its own month. In update mode each micro-batch emits
 the keys it changed, with their new totals; ``foreachBatch`` writes them
-under the batch id, so a batch replayed after a stop overwrites its own
-output instead of adding to it. Progress (offsets and state) lives in the
+under the batch id. A batch replayed after a stop writes the same totals
+under the same id, and readers keep the latest batch's row per key, so a
+replay never double counts and nothing is ever deleted. Progress (offsets and state) lives in the
 checkpoint folder, so a restart resumes where the last committed batch ended.
 
 For large key counts, run the session with the RocksDB state store
@@ -36,7 +37,8 @@ def _updates_path(out_dir: str) -> str:
 def _write_updates(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{_updates_path(out_dir)}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+        # A replayed batch appends the same totals again; readers keep one row per key.
+        batch.write.mode("append").parquet(path)
 
     return write
 
