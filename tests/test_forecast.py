@@ -97,3 +97,17 @@ def test_boosting_beats_the_mean_on_training_rows_and_importances_sum_to_one(spa
     assert all(np.isfinite(r["prediction"]) for r in forecast.predict(model, split.where("is_validation"), feats).collect())
     imp = forecast.importances(model, feats)
     assert abs(sum(v for _, v in imp) - 1) < 1e-9 and min(v for _, v in imp) >= 0
+
+
+def test_selection_correlations_equal_numpy(spark):
+    rng = np.random.default_rng(12)
+    s = _national(spark, 1000 + np.cumsum(rng.normal(3, 40, 36)))
+    split = forecast.split_months(forecast.series_features(s, ["series"]), ["series"])
+    train = split.where(~F.col("is_validation")).toPandas()
+    got = {r["feature"]: r["abs_corr"] for r in forecast.select_features(split, ["series"]).collect()}
+    for feature, value in got.items():
+        both = train[[feature, "label"]].dropna()
+        if len(both) < 3 or both[feature].std() == 0:
+            assert value is None
+        else:
+            assert value == pytest.approx(abs(np.corrcoef(both[feature], both["label"])[0, 1]), rel=1e-9)
