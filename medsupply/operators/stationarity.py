@@ -150,7 +150,9 @@ def kpss_test(values: np.ndarray) -> dict:
     m = int(math.floor(n ** (2.0 / 9.0)))
     s0 = g[0] + 2 * g[1 : m + 1].sum()
     s1 = 2 * sum(i * g[i] for i in range(1, m + 1))
-    lags = min(n - 1, int(math.floor(1.1447 * abs(s1 / s0) ** (2.0 / 3.0) * n ** (1.0 / 3.0))))
+    ratio = abs(s1 / s0) if s0 != 0 else math.inf
+    # A degenerate autocovariance sum gives no usable bandwidth; fall back to no lags.
+    lags = min(n - 1, int(math.floor(1.1447 * ratio ** (2.0 / 3.0) * n ** (1.0 / 3.0)))) if math.isfinite(ratio) else 0
     sigma2 = g[0] + 2 * sum((1 - i / (lags + 1)) * g[i] for i in range(1, lags + 1))
     stat = float((np.cumsum(e) ** 2).sum() / (n**2 * sigma2))
     p = kpss_p_value(stat)

@@ -132,3 +132,10 @@ def test_lag_choice_by_one_decomposition_equals_fitting_each_candidate():
             y = np.cumsum(rng.normal(size=n)) + rng.normal(size=n) * rng.uniform(0, 3)
             maxlag = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
             assert stationarity._aic_lags(y, maxlag) == stationarity._aic_lags_by_loop(y, maxlag)
+
+
+def test_kpss_degenerate_bandwidth_does_not_fail():
+    # For 0, 1, -1, 0 the autocovariance sum over the bandwidth window is exactly 0.
+    y = np.array([0.0, 1.0, -1.0, 0.0])
+    res = stationarity.kpss_test(y)
+    assert res["status"] == "ok" and res["lags"] == 0 and math.isfinite(res["kpss_stat"])
