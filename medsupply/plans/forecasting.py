@@ -30,6 +30,8 @@ Z_95 = 1.96
 PANEL_MIN_MONTHS = 24
 PANEL_FOREST = {"numTrees": 100, "maxDepth": 8, "featureSubsetStrategy": "onethird"}
 SEED = 42
+PREDICTION_SCHEMA = "series string, month date, actual double, predicted double"
+PANEL_SCHEMA = "dataset string, VMP_AMP string, month date, predicted double, val_mae double"
 # Model fits run concurrently, each a chain of small jobs.
 FIT_THREADS = 4
 
@@ -109,6 +111,8 @@ class ForecastLab:
         settings = forecast.FOREST_SETTINGS if family == "forest" else forecast.BOOSTING_SETTINGS
         fit = forecast.fit_forest if family == "forest" else forecast.fit_boosting
         rows = self._rows(series, False if scope == "train" else None)
+        if rows.isEmpty():
+            return None
         # A national series has one row per month: one partition holds it.
         return fit(rows, self.chosen()[series], settings[series], SEED, partitions=1)
 
@@ -124,8 +128,11 @@ class ForecastLab:
             return
         with ThreadPoolExecutor(max_workers=min(len(tasks), FIT_THREADS)) as pool:
             fitted = list(pool.map(lambda t: self._fit(*t), tasks))
+        for f, s in missing:
+            self._cache.setdefault(f"models/{f}/{s}", {})
         for (f, s, series), model in zip(tasks, fitted):
-            self._cache.setdefault(f"models/{f}/{s}", {})[series] = model
+            if model is not None:
+                self._cache[f"models/{f}/{s}"][series] = model
 
     def models(self, family: str, scope: str = "train") -> dict:
         """Fitted models per series; ``scope`` 'train' uses training rows, 'all' every labelled row."""
@@ -140,8 +147,8 @@ class ForecastLab:
             for series, model in self.models(family).items():
                 pred = forecast.predict(model, self._rows(series, True), self.chosen()[series])
                 parts.append(pred.select("series", "month", F.col("label").alias("actual"), F.col("prediction").alias("predicted")))
-            out = parts[0]
-            for p in parts[1:]:
+            out = self.w.spark.createDataFrame([], PREDICTION_SCHEMA)
+            for p in parts:
                 out = out.unionByName(p)
             return out.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -189,7 +196,10 @@ class ForecastLab:
             for series, model in models.items():
                 pred = forecast.predict(model, last.where(F.col("series") == series), self.chosen()[series])
                 step.append(pred.select("series", F.add_months("month", 1).alias("month"), F.col("prediction").alias("value")))
-            new = step[0].unionByName(step[1]).persist(StorageLevel.MEMORY_AND_DISK)
+            new = self.w.spark.createDataFrame([], "series string, month date, value double")
+            for part in step:
+                new = new.unionByName(part)
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
             future.append(new)
             history = history.unionByName(new)
         out = future[0]
@@ -214,7 +224,10 @@ class ForecastLab:
         def evaluate(candidate):
             family, series, settings = candidate
             fit = forecast.fit_forest if family == "forest" else forecast.fit_boosting
-            model = fit(self._rows(series, False), chosen[series], settings, SEED, partitions=1)
+            train = self._rows(series, False)
+            if train.isEmpty():
+                return (series, family, str(sorted(settings.items())), None)
+            model = fit(train, chosen[series], settings, SEED, partitions=1)
             pred = forecast.predict(model, self._rows(series, True), chosen[series])
             mae = pred.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
             return (series, family, str(sorted(settings.items())), float(mae) if mae is not None else None)
@@ -245,6 +258,8 @@ class ForecastLab:
         feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
         names = forecast.DOUBLE_FEATURES + list(forecast.INT_FEATURES)
         train = feats.where(F.col("_pos") > forecast.VALIDATION_MONTHS + 1)
+        if train.isEmpty():
+            return self.w.spark.createDataFrame([], PANEL_SCHEMA)
         model = RandomForestRegressor(featuresCol="features", labelCol="label", seed=SEED, **PANEL_FOREST).fit(
             forecast.assemble(train, names)
         )
