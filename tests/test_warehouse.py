@@ -17,6 +17,8 @@ def test_later_runs_append_to_the_ledger_and_keep_earlier_stages(spark, small_di
     ledger = spark.read.json(out + "/ledger/json")
     got = sorted((r["run_id"], r["dataset"]) for r in ledger.collect())
     assert got == sorted((run, feed) for run in ("first", "second") for feed in ("EPD", "PCA", "SCMD"))
+    csv = spark.read.option("header", True).csv(out + "/ledger/csv")
+    assert sorted((r["run_id"], r["dataset"]) for r in csv.collect()) == got
     assert {r["total_input_rows"] for r in ledger.where("dataset = 'PCA'").collect()} == {
         spark.read.parquet(small_dir + "/dispensing_rows.parquet").count()
     }
