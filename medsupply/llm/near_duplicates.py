@@ -22,10 +22,13 @@ from medsupply.llm.words import SPACED, blocks, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-SKETCH_SIZE = 64
-#: Of the union's 64 smallest hashes, documents of similarity 0.8 share 51 on average, with a standard
-#: deviation of 3.2; fewer than this number are six deviations away (about one pair in a thousand million).
-LEAST_SHARED = 32
+SKETCH_SIZE = 256
+#: Of the union's 256 smallest hashes, documents of similarity 0.8 share 205 on average, with a standard deviation
+#: of 6.4 at most. Fewer than this number are 4.7 deviations away: one pair in a million at the threshold itself,
+#: and practically none above it.
+LEAST_SHARED = 175
+#: Bits of an id's hash by which documents that no pair needs are passed over; at most so many rows are broadcast.
+ID_BUCKETS = 1 << 20
 
 
 def _shingle_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -147,6 +150,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                 similar.append(100 * both >= percent * (len(one) + len(two) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
+    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bucket.alias("bucket")).distinct()
+    docs = docs.withColumn("bucket", bucket).join(F.broadcast(needed), "bucket", "left_semi")
     # The text of a list's smallest member joins last, so that it isn't shuffled once for each partner.
     two = docs.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     one = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -178,7 +184,8 @@ def near_duplicates(
     )
     lists = saved(_inverted_lists(classes, percent), "lists")
 
-    links = saved(_confirmed(_likely(_first_pairs(lists, percent), classes), known, shingle_words, percent), "pairs")
+    likely = saved(_likely(_first_pairs(lists, percent), classes), "likely")
+    links = saved(_confirmed(likely, known, shingle_words, percent), "pairs")
     labels = components(links)
     likely = saved(_likely(_open_pairs(lists, labels, percent), classes), "likely")
     if not likely.isEmpty():
