@@ -187,14 +187,18 @@ def train(texts: list[str | None], toxic: list[bool], share: float = 0.1) -> Mod
     return Model(weights, 4.0 / max(scores.std(), 1e-6), middle)
 
 
-def train_on(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
-    """Fit the machine to at most ``TRAINING_TEXTS`` texts of each class, drawn by the hash of their ids."""
-    labelled = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic")).dropna()
-    counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    drawn = [labelled.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "text").limit(TRAINING_TEXTS) for kind in (True, False)]
-    rows = drawn[0].unionByName(drawn[1]).select("text", "toxic").collect()
+def train_on(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+    """Fit the machine to texts of ``docs`` that ``labels`` marks with 1 (toxic) or 0.
+
+    At most ``TRAINING_TEXTS`` of each class are drawn, by the hash of their ids.
+    """
+    labels = labels.select(F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("_toxic")).dropna()
+    counts = {row["_toxic"]: row["count"] for row in labels.groupBy("_toxic").count().collect()}
+    toxic, clean = (labels.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id")).limit(TRAINING_TEXTS) for kind in (True, False))
+    drawn = docs.join(F.broadcast(toxic.unionByName(clean)), F.col(id_col) == F.col("_id"))
+    rows = drawn.select(F.col(text_col).alias("text"), "_toxic").orderBy("_id", "text").collect()
     share = counts.get(True, 0) / max(sum(counts.values()), 1)
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows], share or 0.1)
+    return train([r["text"] for r in rows], [r["_toxic"] for r in rows], share or 0.1)
 
 
 def with_toxicity(docs: DataFrame, model: Model, *, text_col: str = "text") -> DataFrame:
