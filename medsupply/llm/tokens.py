@@ -8,10 +8,9 @@ after another. Parts recur, and each task encodes a part once.
 from __future__ import annotations
 
 import os
-import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -20,8 +19,8 @@ from medsupply.llm.words import blocks
 #: Parts that a task remembers before it starts afresh, which bounds its memory to some 160 MB.
 REMEMBERED = 800_000
 
-#: A space between two characters that aren't white space. The space goes with the part after it.
-_CUT = re.compile(r"(?<=\S)(?= \S)")
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
@@ -33,7 +32,14 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         # The names of control tokens are ordinary text when they stand in a document.
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
+
+    def _learn(self, parts: set[str]) -> None:
+        """Remember the ids of each part with the space before it; None if more white space is next to a cut."""
+        alone = [part for part in parts if part and not part[0].isspace() and not part[-1].isspace()]
+        self.known.update(dict.fromkeys(parts))
+        for part, found in zip(alone, self.tokenizer.encode_batch_fast([" " + part for part in alone], add_special_tokens=False)):
+            self.known[part] = _packed(found.ids)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
@@ -41,12 +47,14 @@ class Encoder:
             self.known = {}
         encoded = []
         for _, block in blocks(texts):
-            # Parts keep their leading space, so that equal parts have equal ids.
-            parts = [_CUT.split(text) if text else [] for text in block.to_pylist()]
-            missing = list({part for own in parts for part in own} - self.known.keys())
-            for part, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
-            encoded += [b"".join(map(self.known.__getitem__, own)) for own in parts]
+            parts = [text.split(" ") if text else [] for text in block.to_pylist()]
+            self._learn({part for own in parts for part in own[1:]} - self.known.keys())
+            starts = self.tokenizer.encode_batch_fast([own[0] if own else "" for own in parts], add_special_tokens=False)
+            for own, start in zip(parts, starts):
+                try:
+                    encoded.append(_packed(start.ids) + b"".join(map(self.known.__getitem__, own[1:])))
+                except TypeError:  # some part can't be told from its neighbours
+                    encoded.append(_packed(self.tokenizer.encode(" ".join(own), add_special_tokens=False).ids))
         return encoded
 
 
