@@ -153,12 +153,16 @@ def train(texts: list[str | None], toxic: list[bool], share: float = 0.1) -> Mod
     to_features = basis.T @ (axes[:, keep] / np.sqrt(values[keep]))
 
     def features(words: list[str]) -> np.ndarray:
-        word, found, weight = _vectors(words)
-        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-        hit = known[at] == found
-        out = np.zeros((len(words), len(known)))
-        np.add.at(out, (word[hit], at[hit]), weight[hit])
-        return out @ to_features
+        parts = []
+        for first in range(0, len(words), 500):  # a dense row for each word, so only some at once
+            some = words[first : first + 500]
+            word, found, weight = _vectors(some)
+            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            hit = known[at] == found
+            shared = np.zeros((len(some), len(known)))
+            np.add.at(shared, (word[hit], at[hit]), weight[hit])
+            parts.append(shared @ to_features)
+        return np.concatenate(parts)
 
     # A text's worst word stands for it: at first by its odds, then by the machine trained so far.
     # Clean texts keep teaching all words that have ever been their worst.
@@ -175,7 +179,7 @@ def train(texts: list[str | None], toxic: list[bool], share: float = 0.1) -> Mod
         names = insults + sorted(clean)
         solved = _support_vector_machine(features(names), np.repeat([1.0, -1.0], [len(insults), len(clean)]))
         weights[known] = to_features @ solved[:-1]
-        margins = _worst(every_word, weights)
+        margins = np.concatenate([_worst(some, weights) for _, some in blocks(every_word)])
 
     # The boundary makes the fewest errors in a corpus of this share.
     scores = np.maximum.reduceat(margins, ends - [len(b) for b in bags])

@@ -79,7 +79,7 @@ def test_licences(spark):
 def test_quality_measures_and_verdicts(spark):
     good = " ".join(f"word{i}" for i in range(60))
     texts = [*ODD_TEXTS, good, "x y z\nx y z\n\n" + good, "a b c d a b c " + good, " ".join(f"w{i}##" for i in range(80))]
-    got = {r["doc_id"]: r for r in judged(measured(rows(spark, texts).withColumn("n_words", rows(spark, texts)["doc_id"]))).collect()}
+    got = {r["doc_id"]: r for r in judged(measured(rows(spark, texts).selectExpr("*", "doc_id AS n_words"))).collect()}
     for i, text in enumerate(texts):
         own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         windows = [tuple(own[k : k + 3]) for k in range(len(own) - 2)]
