@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medsupply.functions import MEASURE_TYPE, clean_code, parse_month, pct, strip_ws
-from medsupply.operators.joins import checked_broadcast
 from medsupply.sources.feeds import FACT_MEASURES
 
 
@@ -278,9 +277,7 @@ def short_codes(harmonised: dict[str, DataFrame], successors: DataFrame, below:
         u = u.unionByName(p)
     u = u.where(F.col("VMP_AMP").isNotNull() & (F.length("VMP_AMP") < below))
     g = u.groupBy("VMP_AMP").agg(F.count_distinct("dataset").cast("int").alias("feeds"))
-    listed = checked_broadcast(
-        successors.select(strip_ws("VMPPrev").alias("VMP_AMP")).distinct().withColumn("_listed", F.lit(True))
-    )
+    listed = successors.select(strip_ws("VMPPrev").alias("VMP_AMP")).distinct().withColumn("_listed", F.lit(True))
     return (
         g.join(listed, "VMP_AMP", "left")
         .select("VMP_AMP", "feeds", F.coalesce(F.col("_listed"), F.lit(False)).alias("listed"))

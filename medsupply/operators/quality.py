@@ -20,7 +20,6 @@ from pyspark.sql.types import NumericType, StringType
 
 from medsupply.functions import is_missing_text, pct, strip_ws, valid_month
 from medsupply.operators.harmonise import FACT_KEYS
-from medsupply.operators.joins import checked_broadcast
 from medsupply.sources.feeds import FACT_MEASURES
 
 # Columns of a curated feed table, in order.
@@ -223,7 +222,7 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], probs: Sequence[float
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_slice", *group, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("_slice", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranged.join(checked_broadcast(offsets), ["_slice", *group]).select(
+    ranked = ranged.join(offsets, ["_slice", *group]).select(
         *group, value, "_c", (F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0))).alias("_start")
     )
     sizes = totals.groupBy(*group).agg(F.sum("_t").alias("n"))
@@ -232,7 +231,7 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], probs: Sequence[float
     ).withColumn("_pos", F.col("p") * (F.col("n") - 1))
     targets = targets.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
     renamed = [f"_g{i}" for i in range(len(group))]
-    t = checked_broadcast(targets.select(*[F.col(g).alias(r) for g, r in zip(group, renamed)], "p", "_pos", "_lo", "_hi"))
+    t = targets.select(*[F.col(g).alias(r) for g, r in zip(group, renamed)], "p", "_pos", "_lo", "_hi")
 
     def hit(k: str) -> Column:
         return (F.col(k) >= F.col("_start")) & (F.col(k) < F.col("_start") + F.col("_c"))

@@ -46,10 +46,10 @@ def adf_p_value(tau: float) -> float:
 
 def _ols(y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
     """Coefficients, residual sum of squares and (XᵀX)⁻¹."""
-    xtx_inv = np.linalg.pinv(x.T @ x)
-    beta = xtx_inv @ (x.T @ y)
+    inverse = np.linalg.pinv(x)
+    beta = inverse @ y
     resid = y - x @ beta
-    return beta, float(resid @ resid), xtx_inv
+    return beta, float(resid @ resid), inverse @ inverse.T
 
 
 def _adf_design(y: np.ndarray, lags: int, start: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +118,8 @@ def adf_test(values: np.ndarray) -> dict:
         return {**out, "status": "too_short"}
     if np.ptp(y) == 0:
         return {**out, "status": "constant"}
+    # The test doesn't depend on the unit or level of the series, but its arithmetic would.
+    y = (y - y.mean()) / y.std()
     best = _aic_lags(y, maxlag)
     target, x = _adf_design(y, best, best + 1)
     beta, ssr, xtx_inv = _ols(target, x)
@@ -151,8 +153,8 @@ def kpss_test(values: np.ndarray) -> dict:
     s0 = g[0] + 2 * g[1 : m + 1].sum()
     s1 = 2 * sum(i * g[i] for i in range(1, m + 1))
     ratio = abs(s1 / s0) if s0 != 0 else math.inf
-    # A degenerate autocovariance sum gives no usable bandwidth; fall back to no lags.
-    lags = min(n - 1, int(math.floor(1.1447 * ratio ** (2.0 / 3.0) * n ** (1.0 / 3.0)))) if math.isfinite(ratio) else 0
+    # The bandwidth grows without bound as the autocovariance sum vanishes, so all lags are used then.
+    lags = min(n - 1, int(math.floor(1.1447 * ratio ** (2.0 / 3.0) * n ** (1.0 / 3.0)))) if math.isfinite(ratio) else n - 1
     sigma2 = g[0] + 2 * sum((1 - i / (lags + 1)) * g[i] for i in range(1, lags + 1))
     stat = float((np.cumsum(e) ** 2).sum() / (n**2 * sigma2))
     p = kpss_p_value(stat)

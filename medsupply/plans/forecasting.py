@@ -264,7 +264,7 @@ class ForecastLab:
             forecast.assemble(train, names)
         )
         valid = forecast.predict(model, feats.where((F.col("_pos") >= 2) & (F.col("_pos") <= forecast.VALIDATION_MONTHS + 1)), names)
-        val_mae = valid.groupBy(*keys).agg(F.avg(F.abs(F.col("label") - F.col("prediction")) * F.col("_scale")).alias("val_mae"))
+        val_mae = valid.groupBy(*keys).agg(F.avg(F.abs((F.col("label") - F.col("prediction")) * F.col("_scale"))).alias("val_mae"))
         nxt = forecast.predict(model, feats.where(F.col("_pos") == 1), names).select(
             *keys, F.add_months("month", 1).alias("month"), (F.col("prediction") * F.col("_scale")).alias("predicted")
         )

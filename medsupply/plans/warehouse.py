@@ -23,7 +23,6 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from medsupply.functions import MEASURE_TYPE
 from medsupply.operators import curation, harmonise, lookups
-from medsupply.operators.joins import broadcast_if_small, checked_broadcast
 from medsupply.session import shared_dir
 from medsupply.sources import catalog
 from medsupply.sources.feeds import FEEDS, MEASURES, FeedSpec, aggregate_feed, conform
@@ -130,8 +129,8 @@ class Warehouse:
         return self._rows[name]
 
     def lookup(self, name: str) -> DataFrame:
-        """A written lookup stage, broadcast when its counted size allows."""
-        return broadcast_if_small(self._frames[name], self.rows(name))
+        """A written lookup stage; Spark broadcasts it if its files are small."""
+        return self._frames[name]
 
     # -- ingest -------------------------------------------------------------------
 
@@ -289,11 +288,11 @@ class Warehouse:
 
     def _curate(self) -> None:
         facts = curation.stack_feeds(self.harmonised_feeds())
-        successors = checked_broadcast(lookups.successor_map(self.raw("code_successors", ["row_pos", "VMPPrev", "VMPNew"])))
-        concessions = checked_broadcast(lookups.concession_pairs(self.raw("price_concessions", ["YearMonth", "VMP"])))
+        successors = lookups.successor_map(self.raw("code_successors", ["row_pos", "VMPPrev", "VMPNew"]))
+        concessions = lookups.concession_pairs(self.raw("price_concessions", ["YearMonth", "VMP"]))
         self.missing_codes()
         missing = self.lookup("missing_codes")
-        unclassified = checked_broadcast(self.unclassified_codes())
+        unclassified = self.unclassified_codes()
         annotated = curation.annotate(facts, missing, successors, concessions, unclassified)
         annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medsupply.functions import compact_form, lower_form, upper_form
-from medsupply.operators.joins import checked_broadcast
 from medsupply.sources.feeds import FEEDS, aliases_of
 
 # First yyyyMM in a file name: four digits, then a month 01 to 12.
@@ -74,7 +73,7 @@ def file_header_audit(files: DataFrame, feed_tables: dict[str, DataFrame]) -> Da
     interim = _interim_array(F.col("feed"))
     header = F.col("header")
     return (
-        files.join(checked_broadcast(counts), ["feed", "file_id"], "left")
+        files.join(counts, ["feed", "file_id"], "left")
         .select(
             "file_id",
             "feed",

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medsupply.functions import MEASURE_TYPE, parse_measure
-from medsupply.operators.joins import checked_broadcast
 
 # The six interim measures, in output order.
 MEASURES = ("QUANTITY", "ITEMS", "TOTAL_QUANTITY", "ADQUSAGE", "NIC", "ACTUAL_COST")
@@ -107,19 +106,6 @@ def _source_value(rows_cols: set[str], column: str, i: int) -> Column | None:
     return F.when(F.col("_known_file").isNull(), fallback).otherwise(by_header)
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A delivery of one large file with one row group is read by one task;
-    parsing its text is the costly part of ingest, so such a scan is
-    redistributed round-robin first. Scans of many files are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def conform(rows: DataFrame, files: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw feed rows → interim columns, typed.
 
@@ -129,8 +115,8 @@ def conform(rows: DataFrame, files: DataFrame, spec: FeedSpec) -> DataFrame:
     """
     cols = set(rows.columns)
     keep = ["file_id"] + [c for c in spec.source_columns if c in cols]
-    layouts = checked_broadcast(file_layouts(files, spec))
-    joined = spread_scan(rows.select(*keep)).join(layouts, "file_id", "left")
+    layouts = file_layouts(files, spec)
+    joined = rows.select(*keep).join(layouts, "file_id", "left")
     out = []
     for i, c in enumerate(spec.interim_columns):
         value = _source_value(cols, c, i)

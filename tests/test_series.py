@@ -134,8 +134,18 @@ def test_lag_choice_by_one_decomposition_equals_fitting_each_candidate():
             assert stationarity._aic_lags(y, maxlag) == stationarity._aic_lags_by_loop(y, maxlag)
 
 
-def test_kpss_degenerate_bandwidth_does_not_fail():
+def test_kpss_uses_all_lags_when_the_autocovariance_sum_vanishes():
     # For 0, 1, -1, 0 the autocovariance sum over the bandwidth window is exactly 0.
     y = np.array([0.0, 1.0, -1.0, 0.0])
     res = stationarity.kpss_test(y)
-    assert res["status"] == "ok" and res["lags"] == 0 and math.isfinite(res["kpss_stat"])
+    assert res["status"] == "ok" and res["lags"] == len(y) - 1 and math.isfinite(res["kpss_stat"])
+
+
+def test_adf_does_not_depend_on_the_unit_or_level():
+    rng = np.random.default_rng(5)
+    for n in (12, 24, 36):
+        y = 300_000 + np.cumsum(rng.normal(size=n)) * 20_000
+        one = stationarity.adf_test(y)
+        for other in (stationarity.adf_test(y * 10_000), stationarity.adf_test(y / 1000 + 7)):
+            assert (other["lags"], other["stationary"]) == (one["lags"], one["stationary"])
+            assert other["adf_stat"] == pytest.approx(one["adf_stat"], rel=1e-6)
