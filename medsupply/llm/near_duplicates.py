@@ -60,8 +60,18 @@ def _similar_sizes(one: Column, two: Column, percent: int) -> Column:
     return F.greatest(one, two) * percent <= F.least(one, two) * 100
 
 
+def _can_share(n_a: Column, left_a: Column, n_b: Column, left_b: Column, percent: int) -> Column:
+    """Whether two sets can still be similar if a value is the first that they share.
+
+    ``left`` counts the values from that one on. It bounds what they share, if
+    the sketches hold the whole sets.
+    """
+    cut_short = F.greatest(n_a, n_b) > SKETCH_SIZE
+    return cut_short | (F.least(left_a, left_b) * (100 + percent) >= (n_a + n_b) * percent)
+
+
 def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
-    """``value, id, n``: retained values with the documents that have to be looked up by them.
+    """``value, id, n, left``: retained values with the documents that have to be looked up by them.
 
     Two similar documents share at least ``need`` retained values. If both
     leave out the same-ordered last ``need - 1`` of their values, a shared one
@@ -80,15 +90,19 @@ def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
         {"rank": F.row_number().over(own.orderBy("df", "value")), "common": F.count("*").over(own)}
     )
     # Values that no other document has come first and need no list.
-    return ranked.where("rank + size - common <= keep").select("value", "id", "n")
+    return ranked.where("rank + size - common <= keep").select("value", "id", "n", (F.col("common") - F.col("rank") + 1).alias("left"))
 
 
 def _first_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """The smallest member of every list with each of the others."""
-    hubs = lists.groupBy("value").agg(F.min(F.struct("id", "n")).alias("hub"))
+    hubs = lists.groupBy("value").agg(F.min(F.struct("id", "n", "left")).alias("hub"))
     return (
         lists.join(hubs, "value")
-        .where((F.col("id") > F.col("hub.id")) & _similar_sizes(F.col("n"), F.col("hub.n"), percent))
+        .where(
+            (F.col("id") > F.col("hub.id"))
+            & _similar_sizes(F.col("n"), F.col("hub.n"), percent)
+            & _can_share(F.col("n"), F.col("left"), F.col("hub.n"), F.col("hub.left"), percent)
+        )
         .select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
         .distinct()
     )
@@ -100,7 +114,7 @@ def _open_pairs(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     Lists are compared by component first, so that a large group of copies
     that is already connected makes no pairs.
     """
-    labelled = lists.join(labels, lists["id"] == labels["node"], "left").select("value", "id", "n", F.coalesce("component", "id").alias("component"))
+    labelled = lists.join(labels, lists["id"] == labels["node"], "left").select("value", "id", "n", "left", F.coalesce("component", "id").alias("component"))
     mixed = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     labelled = labelled.join(mixed.select("value"), "value")
     groups = labelled.groupBy("value", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
@@ -111,12 +125,12 @@ def _open_pairs(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
         & (F.col("two.least") * percent <= F.col("one.most") * 100)
     )
     facing = facing.select("value", F.col("one.component").alias("component"), F.col("two.component").alias("other"))
-    left = labelled.select("value", "component", F.col("id").alias("a"), F.col("n").alias("n_a"))
-    right = labelled.select("value", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"))
+    left = labelled.select("value", "component", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"))
+    right = labelled.select("value", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"))
     return (
         facing.join(left, ["value", "component"])
         .join(right, ["value", "other"])
-        .where(_similar_sizes(F.col("n_a"), F.col("n_b"), percent))
+        .where(_similar_sizes(F.col("n_a"), F.col("n_b"), percent) & _can_share(F.col("n_a"), F.col("left_a"), F.col("n_b"), F.col("left_b"), percent))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
