@@ -2,9 +2,7 @@
 
 Each check takes the curated facts (with a ``dataset`` column naming the
 feed table) and returns one small DataFrame. Wide checks compute every
-column in one aggregation and unpivot the small result; checks that need
-distinct values per column run one single-column aggregation per column, so
-each branch reads only that column from Parquet. Samples of offending values
+column in one aggregation and unpivot the small result. Samples of offending values
 are ranked within their group and cut to the sample size before collecting,
 so no group's values are ever gathered whole.
 """
@@ -293,18 +291,9 @@ def numeric_profile(curated: DataFrame, measures: Sequence[str] = FACT_MEASURES)
 
 def cardinality(curated: DataFrame, columns: Sequence[str] = TABLE_COLUMNS) -> DataFrame:
     """Distinct non-null values per table and column; constant when at most one."""
-    parts = []
-    for c in columns:
-        d = curated.select("dataset", F.col(c)).where(F.col(c).isNotNull()).groupBy("dataset").agg(
-            F.count_distinct(c).alias("distinct_values")
-        )
-        parts.append(d.select("dataset", F.lit(c).alias("column"), "distinct_values"))
-    all_pairs = curated.select("dataset").distinct().select(
-        "dataset", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column")
-    )
-    out = all_pairs.join(_union(parts), ["dataset", "column"], "left")
-    dv = F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint")
-    return out.select("dataset", "column", dv.alias("distinct_values"), (dv <= 1).alias("constant"))
+    counts = curated.groupBy("dataset").agg(*[F.count_distinct(c).alias(c) for c in columns])
+    stacked = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("distinct_values")) for c in columns])
+    return counts.select("dataset", F.inline(stacked)).withColumn("constant", F.col("distinct_values") <= 1)
 
 
 def code_consistency(curated: DataFrame, dimension: DataFrame, k: int = 10) -> DataFrame:

@@ -7,14 +7,19 @@ built once and shared by all queries of a session.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medsupply.functions import clean_code, strip_ws
 from medsupply.operators import analytics, harmonise, quality, stationarity, timeseries
 from medsupply.plans.forecasting import lab
+from medsupply.plans.publishing import publish
 from medsupply.plans.warehouse import FEED_ORDER, warehouse
+from medsupply.session import shared_dir
 from medsupply.sources import catalog
+from medsupply.streaming.prescribing import stream_deliveries
 
 # How many latest months the recent-period reports cover.
 RECENT_MONTHS = 3
@@ -51,6 +56,16 @@ def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).ingest_all()
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage and make its tables the current ones; rows per table and whether it was written."""
+    return publish(warehouse(spark, data_dir))
+
+
+def prescribing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interim prescribing sums kept current by a stream that stops and resumes as files arrive."""
+    return stream_deliveries(spark, data_dir, f"{shared_dir(spark)}/medsupply/stream-{uuid.uuid4().hex}")
+
+
 def file_period_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period covered by each feed, read from its file names."""
     return catalog.file_period_range(warehouse(spark, data_dir).files())

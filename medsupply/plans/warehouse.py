@@ -5,7 +5,8 @@ stage is written once per run as Parquet under the session's shared folder
 (``spark.checkpoint.dir``) and read back with its declared schema, which cuts
 the lineage: a lost executor recomputes from the last written stage, never
 from the raw feeds, and every analysis reads the curated table instead of
-re-running the pipeline. Stages are built on first use and memoised.
+re-running the pipeline. Stages are built on first use and memoised. Every run
+writes to a folder of its own and never removes what another run wrote.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -64,9 +65,8 @@ class Warehouse:
         self.data_dir = data_dir.rstrip("/")
         self.out_dir = (out_dir or shared_dir(spark) + "/medsupply").rstrip("/")
         self.run_id = run_id or time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        self.run_dir = f"{self.out_dir}/runs/{self.run_id}"
+        self.run_dir = f"{self.out_dir}/runs/{self.run_id}-{uuid.uuid4().hex[:8]}"
         self._frames: dict[str, DataFrame] = {}
-        self._rows: dict[str, int] = {}
         # Stages may be requested from several threads; each is built once under its own lock.
         self._locks: dict[str, threading.Lock] = {}
         self._locks_guard = threading.Lock()
@@ -80,53 +80,23 @@ class Warehouse:
     def path(self, stage: str) -> str:
         return f"{self.run_dir}/{stage}"
 
-    def _stage(
-        self,
-        name: str,
-        build: Callable[[], DataFrame],
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        rebalance: bool = False,
-    ) -> DataFrame:
+    def _stage(self, name: str, build: Callable[[], DataFrame], schema: StructType, partition_by: Sequence[str] = ()) -> DataFrame:
         with self._locks_guard:
             lock = self._locks.setdefault(name, threading.Lock())
         with lock:
-            return self._build_stage(name, build, schema, partition_by, sort_by, rebalance)
-
-    def _build_stage(
-        self,
-        name: str,
-        build: Callable[[], DataFrame],
-        schema: StructType,
-        partition_by: Sequence[str],
-        sort_by: Sequence[str],
-        rebalance: bool,
-    ) -> DataFrame:
-        if name not in self._frames:
-            # The row count is observed during the write, so no extra job counts the stage.
-            obs = Observation(f"rows_{uuid.uuid4().hex}")
-            df = build().select(*schema.fieldNames()).observe(obs, F.count(F.lit(1)).alias("rows"))
-            if rebalance:
-                # Adaptive rebalancing gathers each partition value's rows into well-sized files,
-                # splitting a large value across tasks instead of one task per value.
-                df = df.hint("rebalance", *partition_by)
-            if sort_by:
-                df = df.sortWithinPartitions(*sort_by)
-            write_stage(df, self.path(name), partition_by)
-            self._rows[name] = int(obs.get["rows"])
-            out = read_stage(self.spark, self.path(name), schema)
-            # Partition folders cannot hold '', which the stages use for a blank key.
-            for c in partition_by:
-                out = out.withColumn(c, F.coalesce(F.col(c), F.lit("")))
-            self._frames[name] = out.select(*schema.fieldNames())
-        return self._frames[name]
-
-    def rows(self, name: str) -> int:
-        """Row count of a written stage (observed while it was written)."""
-        if name not in self._rows:
-            self._rows[name] = self._frames[name].count()
-        return self._rows[name]
+            if name not in self._frames:
+                df = build().select(*schema.fieldNames())
+                if partition_by:
+                    # Adaptive rebalancing gathers each partition value's rows into well-sized files,
+                    # splitting a large value across tasks instead of one task per value.
+                    df = df.hint("rebalance", *partition_by)
+                write_stage(df, self.path(name), partition_by)
+                out = read_stage(self.spark, self.path(name), schema)
+                # Partition folders cannot hold '', which the stages use for a blank key.
+                for c in partition_by:
+                    out = out.withColumn(c, F.coalesce(F.col(c), F.lit("")))
+                self._frames[name] = out.select(*schema.fieldNames())
+            return self._frames[name]
 
     def lookup(self, name: str) -> DataFrame:
         """A written lookup stage; Spark broadcasts it if its files are small."""
@@ -142,24 +112,14 @@ class Warehouse:
 
     def interim(self, feed: str) -> DataFrame:
         """Conformed feed summed by its dimensions, written partitioned by month."""
-        return self._ingest(feed)[0]
-
-    def _ingest(self, feed: str) -> tuple[DataFrame, Observation | None]:
-        name = f"interim/{feed}"
-        if name in self._frames:
-            return self._frames[name], None
         spec = FEEDS[feed]
-        obs = Observation(f"input_rows_{feed}_{self.run_id}")
-        rows = self.feed_rows(feed).observe(obs, F.count(F.lit(1)).alias("rows"))
         files = self.files().select("file_id", "feed", "header")
-        df = self._stage(
-            name,
-            lambda: aggregate_feed(conform(rows, files, spec), spec),
+        return self._stage(
+            f"interim/{feed}",
+            lambda: aggregate_feed(conform(self.feed_rows(feed), files, spec), spec),
             interim_schema(spec),
             partition_by=("YEAR_MONTH",),
-            rebalance=True,
         )
-        return df, obs
 
     def ingest_all(self) -> DataFrame:
         """Ingest every feed and append one ledger row per feed for this run."""
@@ -167,13 +127,13 @@ class Warehouse:
             periods = {r["feed"]: (r["period_lo"], r["period_hi"]) for r in catalog.file_period_range(self.files()).collect()}
             # The feeds are independent jobs; submitting them together lets their stages overlap.
             with ThreadPoolExecutor(max_workers=len(FEED_ORDER)) as pool:
-                ingested = dict(zip(FEED_ORDER, pool.map(self._ingest, FEED_ORDER)))
+                interim = dict(zip(FEED_ORDER, pool.map(self.interim, FEED_ORDER)))
             entries = []
             for feed in FEED_ORDER:
-                df, obs = ingested[feed]
-                total = int(obs.get["rows"]) if obs is not None else self.feed_rows(feed).count()
                 lo, hi = periods.get(feed, (catalog.NO_PERIOD, catalog.NO_PERIOD))
-                entries.append((self.run_id, feed, lo, hi, total, self.rows(f"interim/{feed}"), self.path(f"interim/{feed}")))
+                # Both counts come from the files' footers.
+                rows_in, rows_out = self.feed_rows(feed).count(), interim[feed].count()
+                entries.append((self.run_id, feed, lo, hi, rows_in, rows_out, self.path(f"interim/{feed}")))
             ledger = self.spark.createDataFrame(entries, LEDGER_SCHEMA)
             append_ledger(ledger, f"{self.out_dir}/ledger")
             self._ledger = ledger
@@ -199,13 +159,9 @@ class Warehouse:
         return self._frames[f"quarantine/{feed}"]
 
     def _split_stages(self, feed: str, source: DataFrame, split: Callable, q_schema: StructType) -> None:
-        source = source.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            mapped, quarantine = split(source)
-            self._stage(f"harmonised/{feed}", lambda: mapped, FACT_SCHEMA)
-            self._stage(f"quarantine/{feed}", lambda: quarantine, q_schema)
-        finally:
-            source.unpersist()
+        mapped, quarantine = split(self._stage(f"translated/{feed}", lambda: source, source.schema))
+        self._stage(f"quarantine/{feed}", lambda: quarantine, q_schema)
+        self._stage(f"harmonised/{feed}", lambda: mapped, FACT_SCHEMA)
 
     def _harmonise_primary(self, feed: str) -> None:
         self.crosswalk()
@@ -293,24 +249,12 @@ class Warehouse:
         self.missing_codes()
         missing = self.lookup("missing_codes")
         unclassified = self.unclassified_codes()
-        annotated = curation.annotate(facts, missing, successors, concessions, unclassified)
-        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._stage(
-                "curated",
-                lambda: curation.curated_rows(annotated),
-                CURATED_SCHEMA,
-                partition_by=("dataset",),
-                sort_by=("YEAR_MONTH",),
-            )
-            steps = curation.step_counts(annotated)
-            self._stage(
-                "curation_steps",
-                lambda: steps,
-                StructType.fromDDL("dataset string, step string, rows_in bigint, rows_out bigint, affected bigint, candidates bigint"),
-            )
-        finally:
-            annotated.unpersist()
+        annotated_rows = curation.annotate(facts, missing, successors, concessions, unclassified)
+        annotated = self._stage("annotated", lambda: annotated_rows, annotated_rows.schema)
+        steps = StructType.fromDDL("dataset string, step string, rows_in bigint, rows_out bigint, affected bigint, candidates bigint")
+        self._stage("curation_steps", lambda: curation.step_counts(annotated), steps)
+        # Reports over the latest months read only the folders of those months.
+        self._stage("curated", lambda: curation.curated_rows(annotated), CURATED_SCHEMA, partition_by=("dataset", "YEAR_MONTH"))
 
     def curated(self) -> DataFrame:
         """The clean fact table of all feeds, with a ``dataset`` column."""
@@ -330,9 +274,12 @@ class Warehouse:
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The session's warehouse for ``data_dir``: stages are built once per session."""
+def warehouse(spark: SparkSession, data_dir: str, refresh: bool = False) -> Warehouse:
+    """The session's warehouse for ``data_dir``: stages are built once per session.
+
+    ``refresh`` starts a new run, which sees data delivered since the last one.
+    """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _WAREHOUSES:
+    if refresh or key not in _WAREHOUSES:
         _WAREHOUSES[key] = Warehouse(spark, data_dir)
     return _WAREHOUSES[key]

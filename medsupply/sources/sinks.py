@@ -1,8 +1,7 @@
-"""Writing stages and the run ledger.
+"""Writing stages, the run ledger and the list of current tables.
 
-Every run writes under its own folder, so a stage is only ever replaced by a
-rerun of the same run (for example after a stop) and earlier runs stay
-readable. The ledger is append-only.
+Every run writes to new folders, and lists are only appended to, so earlier
+runs stay readable and nothing is ever removed.
 """
 
 from __future__ import annotations
@@ -13,20 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = (), csv: bool = False) -> None:
-    """Write a stage as Parquet (and optionally headed CSV), replacing its earlier output."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if csv:
-        (
-            df.write.mode("overwrite")
-            .option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path + "_csv")
-        )
+def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a stage as Parquet to a folder that doesn't exist yet."""
+    df.write.partitionBy(*partition_by).parquet(path)
 
 
 def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

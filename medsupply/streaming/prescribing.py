@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from medsupply.functions import MEASURE_TYPE
 from medsupply.sources.feeds import EPD, MEASURES, FeedSpec, aggregate_feed, conform
 from medsupply.sources.sinks import read_stage
+from medsupply.sources.tables import read_table
 
 
 def _updates_path(out_dir: str) -> str:
@@ -102,7 +103,22 @@ def snapshot_interim(spark: SparkSession, out_dir: str, spec: FeedSpec = EPD) ->
     return path, table.select(*spec.dims, *MEASURES)
 
 
-def arrival_order(files: DataFrame, feed: str = "EPD") -> DataFrame:
-    """Files of a feed in arrival order (delivered_at, then file_id), numbered from 1."""
-    w = Window.orderBy("delivered_at", "file_id")
-    return files.where(F.col("feed") == feed).select("file_id", "delivered_at", F.row_number().over(w).alias("arrival"))
+def stream_deliveries(spark: SparkSession, data_dir: str, work_dir: str, waves: int = 2) -> DataFrame:
+    """Pass the delivered prescribing files through the stream in order of arrival; returns the interim table.
+
+    Files arrive in ``waves`` by ``delivered_at``, then ``file_id``. After each
+    wave the stream takes what has landed, stops, and later resumes from its
+    saved progress. Rows of files that the catalog doesn't list come last.
+    ``work_dir`` is a new folder for landed files, progress and tables.
+    """
+    files = read_table(spark, data_dir, "feed_files")
+    rows = read_table(spark, data_dir, "prescribing_rows")
+    wave = F.ntile(waves).over(Window.orderBy("delivered_at", "file_id"))
+    order = files.where(F.col("feed") == EPD.name).select("file_id", wave.alias("_wave")).groupBy("file_id").agg(F.min("_wave").alias("_wave"))
+    placed = rows.join(order, "file_id", "left").withColumn("_wave", F.coalesce("_wave", F.lit(waves)))
+    for number in range(1, waves + 1):
+        placed.where(F.col("_wave") == number).select(*rows.columns).write.mode("append").parquet(f"{work_dir}/landing")
+        start_interim_stream(
+            spark, f"{work_dir}/landing", rows.schema, files, f"{work_dir}/out", f"{work_dir}/progress", max_files_per_trigger=1000
+        ).awaitTermination()
+    return snapshot_interim(spark, f"{work_dir}/out")[1]

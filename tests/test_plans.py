@@ -9,14 +9,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_month_filter_is_pushed_to_the_curated_scan(spark, small_dir):
+def test_month_filter_prunes_folders_of_the_curated_table(spark, small_dir):
     curated = warehouse(spark, small_dir).curated()
     plan = _plan(curated.where((F.col("dataset") == "EPD") & F.col("YEAR_MONTH").isin("202501", "202502")).select("ACTUAL_COST"))
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "dataset" in partition_filters and "EPD" in partition_filters
-    assert "In(YEAR_MONTH" in pushed
-    assert "ReadSchema: struct<YEAR_MONTH:string,ACTUAL_COST:decimal(38,6)>" in plan
+    assert "YEAR_MONTH" in partition_filters and "202501" in partition_filters
+    assert "ReadSchema: struct<ACTUAL_COST:decimal(38,6)>" in plan
 
 
 def test_raw_scans_read_only_needed_columns(spark, small_dir):

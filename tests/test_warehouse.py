@@ -1,19 +1,26 @@
-"""Runs write under their own folders and only append to the ledger."""
+"""Runs append to the ledger and leave one current copy of each table."""
 
 import tempfile
 
+from compare import diff
+
+from medsupply.plans.publishing import current_table, publish
 from medsupply.plans.warehouse import Warehouse
 
 
-def test_later_runs_append_to_the_ledger_and_keep_earlier_stages(spark, small_dir):
+def test_second_run_leaves_one_current_copy_of_each_table(spark, small_dir):
     out = tempfile.mkdtemp(prefix="medsupply-runs-")
-    first = Warehouse(spark, small_dir, out_dir=out, run_id="first")
-    first_rows = first.interim("PCA").count()
-    first.ingest_all()
-    second = Warehouse(spark, small_dir, out_dir=out, run_id="second")
-    second.ingest_all()
-    assert first.run_dir != second.run_dir
-    assert first.interim("PCA").count() == first_rows == second.interim("PCA").count()
+    first, second = (Warehouse(spark, small_dir, out_dir=out, run_id=run) for run in ("first", "second"))
+    tables = sorted(map(tuple, publish(first).collect()))
+    assert sorted(map(tuple, publish(second).collect())) == tables and len(tables) == 14
+    for name, rows, written in tables:
+        assert written == (rows > 0)
+        if written:
+            assert current_table(spark, out, name).count() == rows
+    curated = current_table(spark, out, "curated_dispensing")
+    assert curated.inputFiles()[0].startswith(f"file://{second.run_dir}")
+    assert diff(curated.toPandas(), second.curated_feed("PCA").toPandas()) is None
+
     ledger = spark.read.json(out + "/ledger/json")
     got = sorted((r["run_id"], r["dataset"]) for r in ledger.collect())
     assert got == sorted((run, feed) for run in ("first", "second") for feed in ("EPD", "PCA", "SCMD"))
