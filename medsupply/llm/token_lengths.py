@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from medsupply.llm.storage import saved
 from medsupply.llm.tokens import encoder
 
 #: Lengths whose suffix sums are taken together; sums over whole ranges complete them.
@@ -33,7 +34,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     what the corpus keeps if documents are cut at this length, and ``quantile``
     the share of documents that are no longer. An empty table gives no rows.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")).withColumn("range", F.floor(F.col("n_tokens") / RANGE))
+    # Written first, since it is read twice and texts shouldn't be encoded again for that.
+    counts = saved(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "length-counts").withColumn("range", F.floor(F.col("n_tokens") / RANGE))
     sums = counts.groupBy("range").agg(F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("tokens"))
     # As many rows as the longest document has ranges, whatever the number of documents.
     longer = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
