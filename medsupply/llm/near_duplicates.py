@@ -203,7 +203,8 @@ def near_duplicates(
     labels = components(links)
     likely = saved(_likely(_open_pairs(lists, labels, percent), classes), "likely")
     if not likely.isEmpty():
-        labels = components(links.unionByName(_confirmed(likely, known, shingle_words, percent)))
+        found = labels.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        labels = components(found.unionByName(_confirmed(likely, known, shingle_words, percent)))
 
     of_class = classes.join(labels, classes["id"] == labels["node"], "left").select(*whole, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
