@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medsupply.functions import clean_code, strip_ws
-from medsupply.operators import analytics, harmonise, quality, stationarity, timeseries
+from medsupply.operators import analytics, harmonise, quality, shortages, stationarity, timeseries
 from medsupply.plans.forecasting import lab
 from medsupply.plans.publishing import publish
 from medsupply.plans.warehouse import FEED_ORDER, warehouse
@@ -478,3 +478,28 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     w.harmonised_feeds()
     quarantines = {f: w.quarantine(f) for f in FEED_ORDER}
     return harmonise.quarantine_summary(quarantines, {"EPD": "BNF_CODE", "PCA": "BNF_CODE", "SCMD": "ODSCode"})
+
+
+def concession_cost_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra cost of each product and month in shortage, by concession price against usual unit cost."""
+    w = warehouse(spark, data_dir)
+    return shortages.concession_cost_impact(w.curated(), w.raw("price_concessions"), w.raw("pack_sizes"))
+
+
+def shortage_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in items of every other product of a substance while one of them is short."""
+    w = warehouse(spark, data_dir)
+    return shortages.shortage_substitution(w.curated(), w.dimension())
+
+
+def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispensed products grouped by cost level, volatility and shortage history."""
+    w = warehouse(spark, data_dir)
+    return shortages.product_clusters(w.written("product_profiles", shortages.product_profiles(w.curated())))
+
+
+def shortage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probability that a dispensed product is in shortage next month."""
+    w = warehouse(spark, data_dir)
+    cases = shortages.shortage_cases(w.curated(), w.raw("price_concessions"))
+    return shortages.shortage_risk(w.written("shortage_cases", cases.repartition("VMP_AMP").sortWithinPartitions("VMP_AMP", "month")))

@@ -98,6 +98,10 @@ class Warehouse:
                 self._frames[name] = out.select(*schema.fieldNames())
             return self._frames[name]
 
+    def written(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` written once in this run and read back, for tables that are read several times."""
+        return self._stage(name, lambda: rows, rows.schema)
+
     def lookup(self, name: str) -> DataFrame:
         """A written lookup stage; Spark broadcasts it if its files are small."""
         return self._frames[name]

@@ -21,6 +21,7 @@ TABLES = (
     "bnf_details",
     "code_successors",
     "price_concessions",
+    "pack_sizes",
 )
 
 
