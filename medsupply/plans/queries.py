@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medsupply.functions import clean_code, strip_ws
-from medsupply.operators import analytics, harmonise, quality, shortages, stationarity, timeseries
+from medsupply.operators import analytics, harmonise, lookups, quality, shortages, stationarity, timeseries
 from medsupply.plans.forecasting import lab
 from medsupply.plans.publishing import publish
+from medsupply.plans.redeliveries import compare_deliveries, ingest_deliveries
 from medsupply.plans.warehouse import FEED_ORDER, warehouse
 from medsupply.session import shared_dir
-from medsupply.sources import catalog
+from medsupply.sources import catalog, workbooks
 from medsupply.streaming.prescribing import stream_deliveries
 
 # How many latest months the recent-period reports cover.
@@ -66,6 +67,16 @@ def prescribing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_deliveries(spark, data_dir, f"{shared_dir(spark)}/medsupply/stream-{uuid.uuid4().hex}")
 
 
+def delimited_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interim sums of all feeds from files sent as raw delimited text, with a written report on every file."""
+    return ingest_deliveries(warehouse(spark, data_dir))
+
+
+def redelivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rows of each file that was sent again differ from those already held."""
+    return compare_deliveries(warehouse(spark, data_dir))
+
+
 def file_period_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period covered by each feed, read from its file names."""
     return catalog.file_period_range(warehouse(spark, data_dir).files())
@@ -107,6 +118,14 @@ def resolved_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).crosswalk()
 
 
+def workbook_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each presentation code resolved from a folder of crosswalk workbooks; skipped ones are written with the reason."""
+    w = warehouse(spark, data_dir)
+    decoded = w.written("workbooks/rows", workbooks.decode_workbooks(w.raw("workbook_files")))
+    w.written("workbooks/skipped", workbooks.skipped_workbooks(decoded))
+    return lookups.resolve_crosswalk(workbooks.crosswalk_rows(decoded))
+
+
 def harmonise_prescribing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescribing sums translated to product codes and re-summed; unmapped rows quarantined."""
     return warehouse(spark, data_dir).harmonised("EPD")

@@ -10,6 +10,7 @@ from **each file's own header**, never from a column's position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -106,18 +107,19 @@ def _source_value(rows_cols: set[str], column: str, i: int) -> Column | None:
     return F.when(F.col("_known_file").isNull(), fallback).otherwise(by_header)
 
 
-def conform(rows: DataFrame, files: DataFrame, spec: FeedSpec) -> DataFrame:
+def conform(rows: DataFrame, files: DataFrame, spec: FeedSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Raw feed rows → interim columns, typed.
 
     Dimensions keep their text exactly, null becoming ``''``; measures are
     parsed as decimals, unreadable or absent ones counting 0. Rows keep their
-    own ``YEAR_MONTH``, so late rows land in their month.
+    own ``YEAR_MONTH``, so late rows land in their month. ``keep`` names raw
+    columns that the result carries as well.
     """
     cols = set(rows.columns)
-    keep = ["file_id"] + [c for c in spec.source_columns if c in cols]
+    read = dict.fromkeys(["file_id", *keep, *(c for c in spec.source_columns if c in cols)])
     layouts = file_layouts(files, spec)
-    joined = rows.select(*keep).join(layouts, "file_id", "left")
-    out = []
+    joined = rows.select(*read).join(layouts, "file_id", "left")
+    out = [F.col(c) for c in keep]
     for i, c in enumerate(spec.interim_columns):
         value = _source_value(cols, c, i)
         if c in MEASURES:

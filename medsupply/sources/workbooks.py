@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import io
 import re
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
+from decimal import Decimal, InvalidOperation
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medsupply.functions import compact_form
+from medsupply.functions import upper_form
 
 NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -43,6 +44,14 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
 
 
+def _digits(number: str | None) -> str | None:
+    """A number cell as plain digits; long codes may be stored with an exponent."""
+    try:
+        return number and format(Decimal(number).normalize(), "f")
+    except InvalidOperation:  # not a number after all, such as a formula's text
+        return number
+
+
 def first_sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
     """(sheet row number, cell texts by column) of the first sheet; skipped cells are None."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -64,7 +73,7 @@ def first_sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
                         sheet_path = target if target.startswith("xl/") else "xl/" + target
         sheet = ET.fromstring(z.read(sheet_path))
     rows = []
-    for row in sheet.iter(f"{{{NS['m']}}}row"):
+    for place, row in enumerate(sheet.iter(f"{{{NS['m']}}}row"), start=1):
         values: dict[int, str | None] = {}
         for pos, cell in enumerate(row.findall("m:c", NS)):
             ref = cell.get("r")
@@ -76,10 +85,10 @@ def first_sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
             elif kind == "inlineStr":
                 is_node = cell.find("m:is", NS)
                 values[col] = _text(is_node) if is_node is not None else None
-            else:
-                values[col] = v.text if v is not None else None
+            elif v is not None:
+                values[col] = _digits(v.text) if kind in (None, "n") else v.text
         width = max(values) + 1 if values else 0
-        rows.append((int(row.get("r")), [values.get(i) for i in range(width)]))
+        rows.append((int(row.get("r", place)), [values.get(i) for i in range(width)]))
     return rows
 
 
@@ -92,7 +101,8 @@ def _decode(batches):
             except Exception as e:  # a corrupt or non-xlsx file is reported, not fatal
                 out.append({"file_name": name, "modified_at": mtime, "row_pos": None, "cells": None, "error": f"{type(e).__name__}: {e}"})
                 continue
-            if not rows:
+            if len(rows) < 2:
+                out.append({"file_name": name, "modified_at": mtime, "row_pos": None, "cells": None, "error": "no rows below a header"})
                 continue
             header = [h if h is not None else f"column_{i}" for i, h in enumerate(rows[0][1])]
             for pos, cells in rows[1:]:
@@ -118,27 +128,38 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
     return files.mapInPandas(_decode, WORKBOOK_SCHEMA)
 
 
-# Header spellings of the crosswalk columns, compared in compact form.
-LEVEL_HEADERS = ("vmpvmppampampp", "level", "vmplevel")
-BNF_HEADERS = ("bnfcode",)
-SNOMED_HEADERS = ("snomedcode",)
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Like :func:`read_workbooks`, for files held in a table: ``file_name, modified_at, content``."""
+    files = files.where(~F.col("file_name").startswith("~$"))
+    # One stored block may hold many files; decoding costs more than moving them.
+    return files.select("file_name", "modified_at", "content").repartition("file_name").mapInPandas(_decode, WORKBOOK_SCHEMA)
 
 
-def _pick(cells, wanted: tuple[str, ...]):
-    keys = F.map_keys(cells)
-    match = F.filter(keys, lambda k: compact_form(k).isin(*wanted))
-    return F.when(F.size(match) > 0, F.element_at(cells, F.element_at(match, 1)))
+# Header names of the crosswalk columns in upper form, in order of preference.
+LEVEL_HEADERS = ("VMP_VMPP_AMP_AMPP", "LEVEL", "VMP_LEVEL")
+BNF_HEADERS = ("BNF_CODE", "BNF")
+SNOMED_HEADERS = ("SNOMED_CODE", "SNOMED")
 
 
-def crosswalk_rows(workbooks: DataFrame) -> DataFrame:
-    """Crosswalk workbook rows in the shape of ``code_releases``."""
-    ok = workbooks.where(F.col("error").isNull())
-    return ok.select(
-        F.col("file_name").alias("release_file"),
-        "modified_at",
-        "row_pos",
-        _pick(F.col("cells"), LEVEL_HEADERS).alias("level"),
-        _pick(F.col("cells"), BNF_HEADERS).alias("bnf_code"),
-        _pick(F.col("cells"), SNOMED_HEADERS).alias("snomed_code"),
-    )
+def _header(wanted: tuple[str, ...]) -> Column:
+    """The header text of the first wanted name that a workbook has, else null."""
+
+    def spelled(name: str) -> Column:
+        return F.try_element_at(F.filter(F.map_keys("cells"), lambda header: upper_form(header) == name), F.lit(1))
+
+    return F.coalesce(*map(spelled, wanted))
 
+
+def crosswalk_rows(workbooks: DataFrame) -> DataFrame:
+    """Crosswalk workbook rows in the shape of ``code_releases``; workbooks that lack a needed column are left out."""
+    columns = {"level": LEVEL_HEADERS, "bnf_code": BNF_HEADERS, "snomed_code": SNOMED_HEADERS}
+    found = workbooks.where(F.col("error").isNull()).withColumns({f"_{c}": _header(names) for c, names in columns.items()})
+    found = found.dropna(subset=[f"_{c}" for c in columns])
+    return found.select(F.col("file_name").alias("release_file"), "modified_at", "row_pos", *[F.try_element_at("cells", f"_{c}").alias(c) for c in columns])
+
+
+def skipped_workbooks(workbooks: DataFrame) -> DataFrame:
+    """``file_name, reason`` of decoded workbooks that give no crosswalk rows."""
+    lacking = F.concat_ws(", ", *[F.when(_header(names).isNull(), F.lit(names[0])) for names in (LEVEL_HEADERS, BNF_HEADERS, SNOMED_HEADERS)])
+    reason = F.coalesce("error", F.when(lacking != "", F.concat(F.lit("no column "), lacking)))
+    return workbooks.select("file_name", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
