@@ -117,12 +117,16 @@ def _open_pairs(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     labelled = lists.join(labels, lists["id"] == labels["node"], "left").select("value", "id", "n", "left", F.coalesce("component", "id").alias("component"))
     mixed = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     labelled = labelled.join(mixed.select("value"), "value")
-    groups = labelled.groupBy("value", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    groups = labelled.groupBy("value", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("left").alias("left"))
     one, two = groups.alias("one"), groups.alias("two")
+    # No two members can share more than the most favourable sizes and places of their components allow.
+    cut_short = F.greatest("one.most", "two.most") > SKETCH_SIZE
+    can_share = cut_short | (F.least("one.left", "two.left") * (100 + percent) >= (F.col("one.least") + F.col("two.least")) * percent)
     facing = one.join(two, "value").where(
         (F.col("one.component") < F.col("two.component"))
         & (F.col("one.least") * percent <= F.col("two.most") * 100)
         & (F.col("two.least") * percent <= F.col("one.most") * 100)
+        & can_share
     )
     facing = facing.select("value", F.col("one.component").alias("component"), F.col("two.component").alias("other"))
     left = labelled.select("value", "component", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"))
