@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medsupply.llm.decontamination import find_benchmark_passages
+from medsupply.llm.filter_audit import failure_counts, order_effects
 from medsupply.llm.licences import find_licences
 from medsupply.llm.near_duplicates import near_duplicates
 from medsupply.llm.packing import pack_documents
@@ -92,3 +93,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = docs.select("doc_id", "source", "lang", text_bytes(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"))
     shards = balanced_shards(sizes, size_col="size", dimensions=["source", "lang", "size", "doc_id"])
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes at every place in every order, per language."""
+    return order_effects(failure_counts(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")))
