@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from medsupply.llm.decontamination import find_benchmark_passages
 from medsupply.llm.filter_audit import failure_counts, order_effects
+from medsupply.llm.language_model import score_texts
 from medsupply.llm.licences import find_licences
 from medsupply.llm.near_duplicates import near_duplicates
 from medsupply.llm.packing import pack_documents
@@ -98,3 +99,10 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five filters removes at every place in every order, per language."""
     return order_effects(failure_counts(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")))
+
+
+def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of the corpus."""
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = score_texts(table(spark, data_dir, "documents"), ~unseen)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
