@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from medsupply.functions import clean_code, strip_ws
 from medsupply.operators import analytics, harmonise, lookups, quality, shortages, stationarity, timeseries
 from medsupply.plans.forecasting import lab
-from medsupply.plans.publishing import publish
-from medsupply.plans.redeliveries import compare_deliveries, ingest_deliveries
+from medsupply.plans.publishing import export_csv, publish
+from medsupply.plans.redeliveries import compare_deliveries, ingest_deliveries, locate_codes
 from medsupply.plans.warehouse import FEED_ORDER, warehouse
 from medsupply.session import shared_dir
 from medsupply.sources import catalog, workbooks
@@ -62,6 +62,11 @@ def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(warehouse(spark, data_dir))
 
 
+def csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every result table as headed CSV files for users without Spark; what each column holds, read back from them."""
+    return export_csv(warehouse(spark, data_dir))
+
+
 def prescribing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interim prescribing sums kept current by a stream that stops and resumes as files arrive."""
     return stream_deliveries(spark, data_dir, f"{shared_dir(spark)}/medsupply/stream-{uuid.uuid4().hex}")
@@ -77,6 +82,11 @@ def redelivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_deliveries(warehouse(spark, data_dir))
 
 
+def locate_code_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that hold presentation, product and trust codes in raw files whose headers can't be trusted."""
+    return locate_codes(warehouse(spark, data_dir))
+
+
 def file_period_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period covered by each feed, read from its file names."""
     return catalog.file_period_range(warehouse(spark, data_dir).files())

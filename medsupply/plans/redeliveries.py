@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medsupply.operators import code_columns
 from medsupply.plans.warehouse import FEED_ORDER, Warehouse
-from medsupply.sources import deliveries
+from medsupply.sources import deliveries, delimited
 from medsupply.sources.feeds import FEEDS, MEASURES, aggregate_feed, conform
 
 DIMENSIONS = ("YEAR_MONTH", "REGION_NAME", "REGION_CODE", "ICB_NAME", "ICB_CODE", "BNF_CODE", "ODSCode", "VMP_Code")
 
 
+def _records(w: Warehouse) -> DataFrame:
+    """The text of all raw files, cut between records so that many tasks can parse one file."""
+    return w.written("deliveries/records", delimited.whole_records(delimited.stored_pieces(w.raw("text_deliveries"))))
+
+
 def _decoded(w: Warehouse, feed: str) -> tuple[DataFrame, DataFrame]:
-    """Headers and rows of a feed's raw files, decoded once in a run."""
+    """Headers and rows of a feed's raw files, parsed once in a run."""
     files = w.raw("text_deliveries").where(F.col("feed") == feed)
     columns = [c for c in w.feed_rows(feed).columns if c != "file_id"]
-    headers = w.written(f"deliveries/headers/{feed}", deliveries.delivery_headers(files, columns))
-    return headers, w.written(f"deliveries/rows/{feed}", deliveries.delivered_rows(files, columns))
+    headers = w.written(f"deliveries/headers/{feed}", deliveries.delivery_headers(files, _records(w), columns))
+    return headers, w.written(f"deliveries/rows/{feed}", deliveries.delivered_rows(headers, _records(w), columns))
 
 
 def delivery_report(w: Warehouse) -> DataFrame:
@@ -48,3 +54,15 @@ def compare_deliveries(w: Warehouse) -> DataFrame:
         found = deliveries.redelivery_differences(headers, rows, w.feed_rows(feed))
         parts.append(headers.select("file_id", "feed", "readable").join(found, "file_id", "left").fillna(0, counts))
     return deliveries.stacked(parts).select("file_id", "feed", "readable", *counts)
+
+
+def locate_codes(w: Warehouse) -> DataFrame:
+    """Per raw file and kind of code, the column that holds such codes, whatever the header says."""
+    found = delimited.headers(_records(w))
+    known = {
+        "presentation": w.raw("bnf_details", ["BNF_PRESENTATION_CODE"]),
+        "product": w.raw("code_releases", ["snomed_code"]),
+        "trust": w.raw("trust_codes", ["ORGANISATION_CODE"]),
+    }
+    files = w.raw("text_deliveries", ["file_id"]).join(found, "file_id", "left")
+    return code_columns.locate_code_columns(files, delimited.cells(_records(w), found), known)

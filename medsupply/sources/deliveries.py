@@ -1,105 +1,41 @@
-"""Feed files that arrive as raw delimited text in a table, one file per row.
+"""Feed files that arrive as raw delimited text, in a table or in a folder.
 
-Every file has its own delimiter, header and column order, and quoted cells may
-hold line breaks, so a file is decoded as a whole on an executor. Cells go by
-header name from there on, which makes the result independent of a file's form.
+Every file has its own delimiter, header and column order. Cells go by header
+name once a file is parsed, which makes the result independent of its form.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medsupply.sources.delimited import DELIMITERS
+from medsupply.sources import delimited
+from medsupply.sources.delimited import NULL_WORDS
 from medsupply.sources.feeds import MEASURES, FeedSpec, conform
 
-#: Cells that stand for no value.
-NULL_WORDS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "")
-#: Rows that a task hands on at once.
-BATCH_ROWS = 20_000
 
-# The first line; line breaks inside quotes don't end it.
-_HEADER = re.compile(r'(?:[^"\r\n]|"[^"]*")*')
-_CELL_LIMIT = 1 << 30
+def delivery_headers(files: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns of ``files`` but the content, with ``delimiter, header, readable`` of each file.
 
-
-def delimiter_of(text: str) -> str:
-    """The delimiter found most often in the first line outside quotes; a comma if none leads."""
-    line = re.sub(r'"[^"]*"', "", _HEADER.match(text).group())
-    counts = {d: line.count(d) for d in DELIMITERS}
-    leading = [d for d in DELIMITERS if counts[d] == max(counts.values())]
-    return leading[0] if len(leading) == 1 else ","
-
-
-def _records(content: bytes | None) -> Iterator[list[str]]:
-    text = (content or b"").decode("utf-8-sig", errors="replace")
-    csv.field_size_limit(_CELL_LIMIT)
-    return csv.reader(io.StringIO(text, newline=""), delimiter=delimiter_of(text))
-
-
-def delivery_headers(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``file_id, feed, file_name, header, readable`` of every file.
-
-    A file is unreadable if its header names none of ``columns``, as when it is
+    ``records`` comes from :func:`medsupply.sources.delimited.whole_records`. A
+    file is unreadable if its header names none of ``columns``, as when it is
     empty or holds something else; its header is then an empty list.
     """
+    found = files.drop("content").join(delimited.headers(records), "file_id", "left")
+    readable = F.coalesce(F.arrays_overlap("header", F.array(*map(F.lit, columns))), F.lit(False))
+    return found.withColumn("readable", readable).withColumn("header", F.when(F.col("readable"), F.col("header")).otherwise(F.array().cast("array<string>")))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            headers = []
-            for content in batch.column("content"):
-                header = [name.strip() for name in next(_records(content.as_py()), [])]
-                headers.append(header if set(header) & set(columns) else [])
-            names = ["file_id", "feed", "file_name"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(headers, pa.list_(pa.string()))], [*names, "header"])
-
-    found = deliveries.select("file_id", "feed", "file_name", "content").mapInArrow(read, "file_id long, feed string, file_name string, header array<string>")
-    return found.withColumn("readable", F.size("header") > 0)
 
+def delivered_rows(headers: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of all readable files as text: ``file_id`` and ``columns``, null where a file has no such column or no value.
 
-def delivered_rows(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of all files as text: ``file_id`` and ``columns``, null where a file has no such column or no value.
-
-    Lines without any cell are skipped, cells that a short line lacks are null,
-    and unreadable files have no rows.
+    Lines without any cell are skipped, and cells that a short line lacks are null.
     """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, content in zip(batch.column(0), batch.column(1)):
-                records = _records(content.as_py())
-                header = [name.strip() for name in next(records, [])]
-                places = [header.index(c) if c in header else None for c in columns]
-                if any(p is not None for p in places):
-                    yield from _batches(file_id.as_py(), records, places)
-
-    def _batches(file_id: int, records: Iterator[list[str]], places: list[int | None]) -> Iterator[pa.RecordBatch]:
-        rows: list[list[str]] = []
-        for record in records:
-            if record:
-                rows.append(record)
-            if len(rows) == BATCH_ROWS:
-                yield _batch(file_id, rows, places)
-                rows = []
-        if rows:
-            yield _batch(file_id, rows, places)
-
-    def _batch(file_id: int, rows: list[list[str]], places: list[int | None]) -> pa.RecordBatch:
-        cells = [
-            pa.array([None if p is None or p >= len(row) or row[p] in NULL_WORDS else row[p] for row in rows], pa.string()) for p in places
-        ]
-        return pa.RecordBatch.from_arrays([pa.array([file_id] * len(rows), pa.int64()), *cells], ["file_id", *columns])
-
-    schema = ", ".join(["file_id long", *(f"`{c}` string" for c in columns)])
-    # Decoding costs far more than moving the files, and one stored block may hold many of them.
-    return deliveries.select("file_id", "content").repartition("file_id").mapInArrow(read, schema)
+    headers = headers.where("readable")
+    return delimited.named_rows(delimited.cells(records, headers), headers, columns)
 
 
 def delivery_report(headers: DataFrame, sent: DataFrame, held: DataFrame, held_files: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -22,6 +22,12 @@ def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a headed CSV copy to a folder that doesn't exist yet; every cell is quoted and kept as it is."""
+    exact = {"header": True, "quoteAll": True, "escape": '"', "emptyValue": "", "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(**exact).csv(path)
+
+
 def append_ledger(ledger: DataFrame, folder: str) -> None:
     """Append ledger rows as JSON lines and as headed CSV; never rewrites old rows."""
     ledger.coalesce(1).write.mode("append").json(folder + "/json")

@@ -5,7 +5,8 @@ import io
 import zipfile
 
 from medsupply.operators.lookups import resolve_crosswalk
-from medsupply.sources.deliveries import delimiter_of, delivered_rows, delivery_headers, redelivery_differences
+from medsupply.sources.deliveries import delivered_rows, delivery_headers, redelivery_differences
+from medsupply.sources.delimited import delimiter_of, stored_pieces, whole_records
 from medsupply.sources.feeds import FEEDS, aggregate_feed, conform
 from medsupply.sources.workbooks import crosswalk_rows, decode_workbooks, skipped_workbooks
 
@@ -22,6 +23,13 @@ def _deliveries(spark, contents):
     return spark.createDataFrame(rows, "file_id long, feed string, file_name string, content binary")
 
 
+def _read(files, columns):
+    """Headers and rows of the files."""
+    records = whole_records(stored_pieces(files))
+    headers = delivery_headers(files, records, columns)
+    return headers, delivered_rows(headers, records, columns)
+
+
 def test_delimiters():
     assert delimiter_of('a;"x,y,z,w";b\n1,2,3,4,5') == ";"
     assert delimiter_of("a;b|c") == ","
@@ -33,16 +41,18 @@ def test_form_of_a_file_does_not_change_its_sums(spark):
     results = []
     for content in (PLAIN, TURNED):
         files = _deliveries(spark, [content])
-        interim = aggregate_feed(conform(delivered_rows(files, COLUMNS), delivery_headers(files, COLUMNS), FEEDS["SCMD"]), FEEDS["SCMD"])
+        headers, rows = _read(files, COLUMNS)
+        interim = aggregate_feed(conform(rows, headers, FEEDS["SCMD"]), FEEDS["SCMD"])
         results.append({(r["ODSCode"], r["VMP_Code"]): float(r["ACTUAL_COST"]) for r in interim.collect()})
     assert results[0] == results[1] == {("RA", "11"): 3.5, ("", "12"): 0.0}
 
 
 def test_unreadable_files_add_no_rows(spark):
     files = _deliveries(spark, [b"", None, b"<html>sorry, closed</html>", PLAIN])
-    readable = {r["file_id"]: r["readable"] for r in delivery_headers(files, COLUMNS).collect()}
+    headers, rows = _read(files, COLUMNS)
+    readable = {r["file_id"]: r["readable"] for r in headers.collect()}
     assert readable == {0: False, 1: False, 2: False, 3: True}
-    assert {r["file_id"] for r in delivered_rows(files, COLUMNS).collect()} == {3}
+    assert {r["file_id"] for r in rows.collect()} == {3}
 
 
 def test_rows_are_paired_one_to_one(spark):
@@ -51,7 +61,7 @@ def test_rows_are_paired_one_to_one(spark):
         [(0, "RA", "not compared"), (0, "", None), (0, "RB", None), (1, "RC", None), (7, "RA", None)], "file_id long, ODS_CODE string, VMP_PRODUCT_NAME string"
     )
     columns = ["ODS_CODE", "VMP_PRODUCT_NAME"]
-    found = redelivery_differences(delivery_headers(files, columns), delivered_rows(files, columns), held)
+    found = redelivery_differences(*_read(files, columns), held)
     assert {tuple(r) for r in found.select("file_id", "sent_rows", "held_rows", "only_sent", "only_held").collect()} == {(0, 5, 3, 3, 1), (1, 0, 1, 0, 1)}
 
 
