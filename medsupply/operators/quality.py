@@ -104,8 +104,11 @@ def key_coverage(curated: DataFrame, dimension: DataFrame, k: int = 10) -> DataF
     )
 
 
-def schema_check(curated: DataFrame, expected: Sequence[str] = TABLE_COLUMNS) -> DataFrame:
-    """Expected columns absent from each table and its column count per kind of type."""
+def schema_check(curated: DataFrame, expected: Sequence[str] = TABLE_COLUMNS, tables: DataFrame | None = None) -> DataFrame:
+    """Expected columns absent from each table and its column count per kind of type.
+
+    ``tables`` has the names of the tables, if they are known without reading ``curated``.
+    """
     table = curated.drop("dataset")
     missing = [c for c in expected if c not in table.columns]
     kinds = {"string": 0, "numeric": 0, "other": 0}
@@ -116,7 +119,8 @@ def schema_check(curated: DataFrame, expected: Sequence[str] = TABLE_COLUMNS) ->
             kinds["numeric"] += 1
         else:
             kinds["other"] += 1
-    return curated.select("dataset").distinct().select(
+    names = curated.select("dataset").distinct() if tables is None else tables
+    return names.select(
         "dataset",
         F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
         F.lit(kinds["string"]).alias("string_columns"),
@@ -201,9 +205,11 @@ def _long_measures(curated: DataFrame, measures: Sequence[str]) -> DataFrame:
     return curated.select("dataset", F.inline(stacked)).where(F.col("v").isNotNull())
 
 
-def exact_quantiles(long: DataFrame, group: Sequence[str], probs: Sequence[float], value: str = "v") -> DataFrame:
+def exact_quantiles(long: DataFrame, group: Sequence[str], probs: Sequence[float], value: str = "v", weight: Column | None = None) -> DataFrame:
     """Exact quantiles per group, interpolating linearly at position p(n − 1).
 
+    A row counts ``weight`` times, once by default.
+
     No group is ever held in one task: distinct values are counted, range
     partitioned across the cluster and sorted; each range slice learns its
     offset within its group from a small table of slice totals, running
@@ -212,7 +218,7 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], probs: Sequence[float
     around each target rank.
     """
     group = list(group)
-    counts = long.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = long.groupBy(*group, value).agg(F.sum(F.lit(1) if weight is None else weight).alias("_c"))
     slices = counts.sparkSession.sparkContext.defaultParallelism * 2
     # Checkpointed so that slice numbers stay fixed between the passes below.
     ranged = counts.repartitionByRange(slices, *group, value).withColumn("_slice", F.spark_partition_id()).checkpoint()
@@ -254,11 +260,15 @@ def numeric_profile(curated: DataFrame, measures: Sequence[str] = FACT_MEASURES)
     Quantiles interpolate linearly at position p(n − 1); they are computed by
     :func:`exact_quantiles`, so no feed or measure is gathered into one task.
     """
-    long = _long_measures(curated, measures)
+    return profile(_long_measures(curated, measures).withColumn("n", F.lit(1)))
+
+
+def profile(long: DataFrame) -> DataFrame:
+    """The numeric profile of ``dataset, measure, v, n``, where ``n`` rows have the value ``v``."""
     extremes = long.groupBy("dataset", "measure").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max")
+        F.sum("n").alias("n"), F.min("v").alias("min"), F.max("v").alias("max")
     )
-    q = exact_quantiles(long, ["dataset", "measure"], [0.25, 0.5, 0.75])
+    q = exact_quantiles(long, ["dataset", "measure"], [0.25, 0.5, 0.75], weight=F.col("n"))
     wide = q.groupBy("dataset", "measure").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
@@ -271,7 +281,7 @@ def numeric_profile(curated: DataFrame, measures: Sequence[str] = FACT_MEASURES)
     # One row per feed and measure.
     fences = F.broadcast(stats.select("dataset", "measure", "lower_fence", "upper_fence"))
     out = long.join(fences, ["dataset", "measure"]).groupBy("dataset", "measure").agg(
-        F.count_if((F.col("v") < F.col("lower_fence")) | (F.col("v") > F.col("upper_fence"))).alias("outliers")
+        F.sum(F.when((F.col("v") < F.col("lower_fence")) | (F.col("v") > F.col("upper_fence")), F.col("n"))).alias("outliers")
     )
     return stats.join(out, ["dataset", "measure"], "left").select(
         "dataset",

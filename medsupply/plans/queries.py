@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medsupply.functions import clean_code, strip_ws
-from medsupply.operators import analytics, harmonise, lookups, quality, shortages, stationarity, timeseries
+from medsupply.operators import analytics, harmonise, lookups, quality, shortages, stationarity, timeseries, value_counts
 from medsupply.plans.forecasting import lab
 from medsupply.plans.publishing import export_csv, publish
 from medsupply.plans.redeliveries import compare_deliveries, ingest_deliveries, locate_codes
@@ -370,28 +370,34 @@ def coherence_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quality check of the run folded into one nested JSON document."""
+    """Every quality check of the run folded into one nested JSON document.
+
+    The curated facts are read three times: for value counts, repeated rows and product keys.
+    """
     w = warehouse(spark, data_dir)
     c, dim = w.curated(), w.curated_dimension()
+    counts = w.written("quality/value_counts", value_counts.value_counts(c))
+    keys = w.written("quality/keys", c.select("dataset", "VMP_AMP", "VMP_AMP_TYPE").distinct())
+    tables = keys.select("dataset").distinct()
     per_table = {
-        "summary": quality.table_summary(c),
-        "missingness": quality.missingness(c),
+        "summary": value_counts.table_summary(counts),
+        "missingness": value_counts.missingness(counts),
         "duplicates": quality.duplicate_summary(c),
-        "schema": quality.schema_check(c),
-        "signs": quality.sign_check(c),
-        "domains": quality.domain_check(c),
-        "numeric_profile": quality.numeric_profile(c),
-        "cardinality": quality.cardinality(c),
-        "coherence": quality.coherence_check(c),
-        "key_coverage": quality.key_coverage(c, dim),
+        "schema": quality.schema_check(c, tables=tables),
+        "signs": value_counts.sign_check(counts),
+        "domains": value_counts.domain_check(counts),
+        "numeric_profile": value_counts.numeric_profile(counts),
+        "cardinality": value_counts.cardinality(counts),
+        "coherence": value_counts.coherence_check(counts),
+        "key_coverage": quality.key_coverage(keys, dim),
     }
     cross = {
-        "code_consistency": quality.code_consistency(c, dim),
+        "code_consistency": quality.code_consistency(keys, dim),
         "dates": date_check(spark, data_dir),
         "curation_steps": w.curation_steps(),
         "unmapped_impact": harmonise.unmapped_impact(w.harmonised_feeds(), w.missing_codes()),
     }
-    return quality.quality_report(w.run_id, c.select("dataset").distinct(), per_table, cross)
+    return quality.quality_report(w.run_id, tables, per_table, cross)
 
 
 # -- product series --------------------------------------------------------------------

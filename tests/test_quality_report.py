@@ -1,8 +1,13 @@
 """The quality report is one valid JSON document covering every curated table."""
 
 import json
+from decimal import Decimal
 
+import pytest
+
+from medsupply.operators import quality, value_counts
 from medsupply.plans import queries
+from medsupply.plans.warehouse import CURATED_SCHEMA, warehouse
 
 
 def test_report_is_one_nested_document(spark, small_dir):
@@ -16,3 +21,25 @@ def test_report_is_one_nested_document(spark, small_dir):
         assert len(table["cardinality"]) == 13 and len(table["signs"]) == 5
     assert {"code_consistency", "dates", "curation_steps", "unmapped_impact"} <= set(doc["cross_table"])
     assert len(doc["cross_table"]["curation_steps"]) == 15
+
+
+def test_value_counts_answer_like_the_checks_on_rows(spark, small_dir):
+    odd = [("EPD", None, " ", "", None, None, "9", "vmp ", *[None] * 5, None), *[("EPD", "1", "2", "3", "4", "5", "9", "VMP", -1, 0, -2, 3, 4, 1)] * 2, ("X", *[None] * 13)]
+    fields = [(None if v is None else v if isinstance(v, str) or i == 13 else Decimal(v)) for row in odd for i, v in enumerate(row)]
+    rows = [tuple(fields[i : i + 14]) for i in range(0, len(fields), 14)]
+    curated = warehouse(spark, small_dir).curated().unionByName(spark.createDataFrame(rows, CURATED_SCHEMA)).cache()
+    counts = value_counts.value_counts(curated).cache()
+    for name in ("table_summary", "missingness", "cardinality", "sign_check", "domain_check", "coherence_check", "numeric_profile"):
+        expected, got = getattr(quality, name)(curated), getattr(value_counts, name)(counts)
+        assert got.columns == expected.columns
+        in_order = lambda df: sorted((tuple(r) for r in df.collect()), key=lambda r: repr(r[:2]))
+        for one, two in zip(in_order(got), in_order(expected), strict=True):
+            assert one == pytest.approx(two) if name == "numeric_profile" and None not in one else one == two, name
+
+
+def test_the_report_reads_the_curated_table_at_most_four_times(spark, small_dir):
+    w = warehouse(spark, small_dir)
+    plan = queries.quality_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # Value counts and keys are written before, with a scan each.
+    files = [line for line in plan.splitlines() if "Relation" in line and "GenericShortage" in line]
+    assert w.curated().columns[-1] == "GenericShortage" and len(files) + 2 <= 4
