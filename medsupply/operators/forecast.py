@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LAGS = (1, 2, 3, 6, 12)
@@ -128,8 +128,8 @@ def assemble(df: DataFrame, features: Sequence[str], fill: float = 0.0) -> DataF
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(filled)
 
 
-def _training_set(train: DataFrame, features: Sequence[str], partitions: int | None) -> DataFrame:
-    data = assemble(train, features).select("features", "label")
+def _training_set(train: DataFrame, features: Sequence[str], partitions: int | None, others: Sequence[str] = ()) -> DataFrame:
+    data = assemble(train, features).select("features", "label", *others)
     if partitions is not None:
         data = data.coalesce(partitions)
     return data.persist(StorageLevel.MEMORY_AND_DISK)
@@ -144,24 +144,54 @@ def fit_forest(train: DataFrame, features: Sequence[str], settings: dict, seed:
         data.unpersist()
 
 
-def fit_boosting(train: DataFrame, features: Sequence[str], settings: dict, seed: int = 42, partitions: int | None = None):
-    """Gradient-boosted trees with squared loss; one small Spark job chain per boosting round."""
-    data = _training_set(train, features, partitions)
+def fit_boosting(
+    train: DataFrame, features: Sequence[str], settings: dict, seed: int = 42, partitions: int | None = None, stop_col: str | None = None
+):
+    """Gradient-boosted trees with squared loss; one small Spark job chain per boosting round.
+
+    Rows for which ``stop_col`` holds are not learned from. Boosting ends when
+    the error on them no longer falls.
+    """
+    data = _training_set(train, features, partitions, [stop_col] if stop_col else [])
     try:
         model = GBTRegressor(featuresCol="features", labelCol="label", lossType="squared", seed=seed, **settings)
-        return model.fit(data)
+        return (model.setValidationIndicatorCol(stop_col) if stop_col else model).fit(data)
     finally:
         data.unpersist()
 
 
+def rolling_origins(split: DataFrame, keys: Sequence[str], origins: int = 3, months: int = 2) -> DataFrame:
+    """Labelled rows once for each origin, with ``part``: ``fit``, then ``stop``, then ``test``.
+
+    The test months of the origins lie side by side at the end of each series,
+    ``months`` each. The months before them decide when boosting stops, and all
+    earlier ones are learned from; later months are left out.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("month").desc())) - 1
+    rows = split.where(F.col("label").isNotNull()).withColumn("_before_end", position)
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(origins - 1))).alias("origin"))
+    block = F.floor(F.col("_before_end") / months) - F.col("origin")
+    return rows.where(block >= 0).withColumn("part", F.when(block == 0, "test").when(block == 1, "stop").otherwise("fit")).drop("_before_end")
+
+
 def predict(model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return model.transform(assemble(rows, features)).drop("features")
 
 
-def importances(model, features: Sequence[str]) -> list[tuple[str, float]]:
-    """(feature, normalised importance) pairs of a fitted tree ensemble."""
-    imp = model.featureImportances.toArray()
-    return [(f, float(imp[i])) for i, f in enumerate(features)]
+def importances(model, features: Sequence[str], folder: str) -> list[tuple[str, float]]:
+    """(feature, share) pairs: how much of all impurity reduction in the trees is due to each feature.
+
+    The reduction of a split is its gain times the weight of its rows, summed
+    over all trees. MLlib's own figures for forests give every tree the same
+    say instead. The model is saved to ``folder``, which must not exist yet, as
+    its table of nodes has the gains.
+    """
+    model.write().save(folder)
+    nodes = SparkSession.active().read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+    sums = nodes.groupBy(F.col("split.featureIndex").alias("at")).agg(F.sum(F.col("gain") * F.col("impurityStats")[0]).alias("reduction"))
+    found = {r["at"]: r["reduction"] for r in sums.collect()}
+    total = sum(found.values())
+    return [(f, found.get(i, 0.0) / total if total else 0.0) for i, f in enumerate(features)]
 
 
 def blend(predictions: DataFrame, scores: DataFrame, keys: Sequence[str]) -> DataFrame:

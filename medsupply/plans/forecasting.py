@@ -10,6 +10,7 @@ product series at once.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -37,8 +38,9 @@ FIT_THREADS = 4
 
 # Candidate settings searched per model family when tuning.
 TUNING_GRID = {
-    "forest": [{"numTrees": n, "maxDepth": d} for n in (100, 300) for d in (3, 5, 8)],
-    "boosting": [{"maxIter": n, "maxDepth": d, "stepSize": s} for n in (30,) for d in (2, 4) for s in (0.1, 0.3)],
+    "forest": [{"numTrees": 100, "maxDepth": d, "featureSubsetStrategy": f} for d in (3, 8) for f in ("onethird", "all")],
+    # Boosting ends by itself when it no longer helps.
+    "boosting": [{"maxIter": 40, "maxDepth": d, "stepSize": s} for d in (2, 4) for s in (0.1, 0.3)],
 }
 
 
@@ -174,7 +176,8 @@ class ForecastLab:
         rows = []
         for family, name in IMPORTANCE_NAMES.items():
             for series, model in self.models(family).items():
-                for feature, value in forecast.importances(model, self.chosen()[series]):
+                folder = self.w.path(f"models/{family}/{series}-{uuid.uuid4().hex}")
+                for feature, value in forecast.importances(model, self.chosen()[series], folder):
                     rows.append((series, name, feature, value))
         return self.w.spark.createDataFrame(rows, "series string, model string, feature string, importance double")
 
@@ -216,25 +219,39 @@ class ForecastLab:
             "prediction_std",
         )
 
-    def tuning(self) -> DataFrame:
-        """Validation MAE of every candidate setting per series and family, best first."""
+    def tuning(self, grid: dict[str, list[dict]] = TUNING_GRID) -> DataFrame:
+        """Error of every candidate setting per series and family, best first.
+
+        Each candidate is fitted anew at several origins and judged on the months
+        that follow them. ``val_mae`` is the mean of these errors and ``trees``
+        that of the trees kept. Features were chosen on earlier months only.
+        """
         chosen = self.chosen()
-        candidates = [(family, series, settings) for family, grid in TUNING_GRID.items() for series in chosen for settings in grid]
+        rolled = forecast.rolling_origins(self.split(), ["series"]).persist(StorageLevel.MEMORY_AND_DISK)
+        origins = [tuple(r) for r in rolled.where("part = 'fit'").select("series", "origin").distinct().collect()]
+        candidates = [(series, origin, family, settings) for series, origin in sorted(origins) for family, own in grid.items() for settings in own]
 
         def evaluate(candidate):
-            family, series, settings = candidate
-            fit = forecast.fit_forest if family == "forest" else forecast.fit_boosting
-            train = self._rows(series, False)
-            if train.isEmpty():
-                return (series, family, str(sorted(settings.items())), None)
-            model = fit(train, chosen[series], settings, SEED, partitions=1)
-            pred = forecast.predict(model, self._rows(series, True), chosen[series])
-            mae = pred.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
-            return (series, family, str(sorted(settings.items())), float(mae) if mae is not None else None)
-
-        with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-            rows = list(pool.map(evaluate, candidates))
-        df = self.w.spark.createDataFrame(rows, "series string, family string, settings string, val_mae double")
+            series, origin, family, settings = candidate
+            rows = rolled.where((F.col("series") == series) & (F.col("origin") == origin))
+            train = rows.where("part != 'test'").withColumn("stops", F.col("part") == "stop")
+            if family == "forest":
+                model = forecast.fit_forest(train, chosen[series], settings, SEED, partitions=1)
+            else:
+                model = forecast.fit_boosting(train, chosen[series], settings, SEED, partitions=1, stop_col="stops")
+            tested = forecast.predict(model, rows.where("part = 'test'"), chosen[series])
+            mae = tested.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+            return (series, family, str(sorted(settings.items())), origin, mae, model.getNumTrees)
+
+        try:
+            with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+                found = list(pool.map(evaluate, candidates))
+        finally:
+            rolled.unpersist()
+        errors = self.w.spark.createDataFrame(found, "series string, family string, settings string, origin int, mae double, trees int")
+        df = errors.groupBy("series", "family", "settings").agg(
+            F.avg("mae").alias("val_mae"), F.count("mae").cast("int").alias("origins"), F.avg("trees").alias("trees")
+        )
         w = Window.partitionBy("series", "family").orderBy(F.col("val_mae").asc_nulls_last(), "settings")
         ranked = df.withColumn("rank", F.row_number().over(w).cast("int"))
         return ranked.withColumn("best", F.col("rank") == 1)

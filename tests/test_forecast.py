@@ -1,12 +1,15 @@
 """Forecast features, blends and scores on series built here."""
 
 import datetime as dt
+import tempfile
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from medsupply.operators import forecast
+from medsupply.plans.forecasting import ForecastLab
 
 
 def _national(spark, values, name="S"):
@@ -95,7 +98,9 @@ def test_boosting_beats_the_mean_on_training_rows_and_importances_sum_to_one(spa
     mae_mean = train.agg(F.avg(F.abs(F.col("label") - F.lit(mean)))).first()[0]
     assert mae_model < mae_mean
     assert all(np.isfinite(r["prediction"]) for r in forecast.predict(model, split.where("is_validation"), feats).collect())
-    imp = forecast.importances(model, feats)
+    imp = forecast.importances(model, feats, tempfile.mkdtemp() + "/model")
+    # For boosted trees MLlib sums the same reductions itself.
+    assert [v for _, v in imp] == pytest.approx(model.featureImportances.toArray().tolist())
     assert abs(sum(v for _, v in imp) - 1) < 1e-9 and min(v for _, v in imp) >= 0
 
 
@@ -111,3 +116,48 @@ def test_selection_correlations_equal_numpy(spark):
             assert value is None
         else:
             assert value == pytest.approx(abs(np.corrcoef(both[feature], both["label"])[0, 1]), rel=1e-9)
+
+
+def test_importance_of_a_tree_worked_out_by_hand(spark):
+    # Labels 0, 2, 10, 12: splitting by a lowers the variance from 26 to 1 for four rows, splitting by b from 1 to 0 for two rows twice.
+    rows = spark.createDataFrame([(a, b, 0.0, 10.0 * a + 2 * b) for a in (0.0, 1.0) for b in (0.0, 1.0)], "a double, b double, c double, label double")
+    model = forecast.fit_forest(rows, ["a", "b", "c"], {"numTrees": 1, "maxDepth": 2, "bootstrap": False, "featureSubsetStrategy": "all"}, 1)
+    assert forecast.importances(model, ["a", "b", "c"], tempfile.mkdtemp() + "/model") == [("a", pytest.approx(100 / 104)), ("b", pytest.approx(4 / 104)), ("c", 0.0)]
+
+
+@pytest.fixture(scope="module")
+def lab(spark):
+    """Forecasts of one made-up series."""
+    found = ForecastLab(SimpleNamespace(spark=spark, path=lambda name: f"{tempfile.mkdtemp()}/{name}"))
+    noise = np.random.default_rng(3).normal(0, 4, 34)
+    found._cache["series"] = _national(spark, [1000 + 10 * i + e for i, e in enumerate(noise)], "EPD_ActualCost").cache()
+    return found
+
+
+def test_origins_never_learn_from_later_months(spark, lab):
+    rows = forecast.rolling_origins(lab.split(), ["series"]).groupBy("origin", "part").agg(F.min("month").alias("first"), F.max("month").alias("last"), F.count("*").alias("n")).collect()
+    found = {(r["origin"], r["part"]): r for r in rows}
+    for origin in range(3):
+        fit, stop, test = (found[origin, part] for part in ("fit", "stop", "test"))
+        assert fit["last"] < stop["first"] <= stop["last"] < test["first"] and (stop["n"], test["n"]) == (2, 2)
+    assert found[1, "test"]["last"] < found[0, "test"]["first"]
+
+
+def test_tuning_picks_the_lowest_error_over_all_origins(lab):
+    grid = {"forest": [{"numTrees": 5, "maxDepth": d} for d in (1, 4)], "boosting": [{"maxIter": 12, "maxDepth": 2, "stepSize": s} for s in (0.001, 0.5)]}
+    rows = lab.tuning(grid).collect()
+    assert len(rows) == 4 and all(r["origins"] == 3 for r in rows)
+    for family in grid:
+        own = [r for r in rows if r["family"] == family]
+        assert [r["val_mae"] for r in own if r["best"]] == [min(r["val_mae"] for r in own)]
+
+
+def test_horizon_has_the_next_four_months_with_their_bounds(lab, monkeypatch):
+    monkeypatch.setitem(forecast.BOOSTING_SETTINGS, "EPD_ActualCost", {"maxIter": 5, "maxDepth": 2, "stepSize": 0.3})
+    rows = lab.horizon().orderBy("date").collect()
+    assert [r["year_month"] for r in rows] == ["2022-11", "2022-12", "2023-01", "2023-02"]
+    errors = [r["actual"] - r["predicted"] for r in lab.validation_predictions("boosting").collect()]
+    for row in rows:
+        assert row["prediction_std"] == pytest.approx(np.std(errors, ddof=1))
+        assert row["prediction_upper"] - row["predicted_value"] == pytest.approx(1.96 * row["prediction_std"])
+        assert row["predicted_value"] - row["prediction_lower"] == pytest.approx(1.96 * row["prediction_std"])
