@@ -5,6 +5,9 @@ One hash function orders all shingles, and a document's sketch is the smallest
 sketch of their union, so the share of its values that both retain estimates
 their Jaccard similarity. Inverted lists of retained values propose pairs, the
 estimate drops most of the wrong ones, and the full shingle sets decide.
+
+A table of fixed size tells roughly which values are common. Each document puts
+those last and picks the few values that it needs before any is shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +30,14 @@ SKETCH_SIZE = 256
 #: of 6.4 at most. Fewer than this number are 4.7 deviations away: one pair in a million at the threshold itself,
 #: and practically none above it.
 LEAST_SHARED = 175
+#: Values are counted by so many remainders. The counts only order values, so sharing one costs time but no pair.
+COUNTERS = 1 << 20
+#: Chance that a similar pair shares none of the values by which its documents are looked up.
+MISSED = 1e-11
+#: Bits of a signature, each from the smallest hash among its share of all. Texts of similarity 0.8 differ in 13 on
+#: average, with a standard deviation of 3.4; unrelated ones in 64. As for sketches, more than this are 4.7 deviations away.
+SIGNATURE_BITS = 128
+MOST_DIFFERENT = 29
 #: Bits of an id's hash by which documents that no pair needs are passed over; at most so many rows are broadcast.
 ID_BUCKETS = 1 << 20
 
@@ -35,8 +46,15 @@ def _shingle_set(words: np.ndarray, n: int) -> np.ndarray:
     return np.unique(shingle_hashes(words, n) >> np.uint64(1)).astype(np.int64)
 
 
+def _signature(found: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers; ``found`` is sorted, and the smallest hash of a bit is written last."""
+    bits = np.zeros(SIGNATURE_BITS, np.uint8)
+    bits[found[::-1] % SIGNATURE_BITS] = (found[::-1] >> 30) & 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """For ``id, text``: the set's size, two fingerprints that stand for the whole set, and its sketch."""
+    """For ``id, text``: the set's size, two fingerprints that stand for the whole set, its signature and its sketch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,13 +65,22 @@ def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                     found = _shingle_set(words.of(i), shingle_words)
                     # Sums of two unrelated functions of the hashes; both wrap around at 64 bits.
                     prints = (found.sum(), (found * (found >> 7)).sum()) if len(found) else (0, 0)
-                    rows.append((len(found), *prints, found[:SKETCH_SIZE]))
-            n, one, two, kept = zip(*rows) if rows else ((), (), (), ())
+                    rows.append((len(found), *prints, *_signature(found), found[:SKETCH_SIZE]))
+            *numbers, kept = zip(*rows) if rows else [()] * 6
             ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
             values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *kept])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), values], ["id", "n", "print1", "print2", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.int64()) for x in numbers), values], ["id", "n", "print1", "print2", "sign1", "sign2", "sketch"])
+
+    return docs.mapInArrow(sketch, "id long, n long, print1 long, print2 long, sign1 long, sign2 long, sketch array<long>")
+
 
-    return docs.mapInArrow(sketch, "id long, n long, print1 long, print2 long, sketch array<long>")
+def _rough_counts(sketches: DataFrame) -> np.ndarray:
+    """How many retained values share each remainder by ``COUNTERS``."""
+    values = sketches.select(F.explode("sketch").alias("value"))
+    rows = values.groupBy((F.col("value") % COUNTERS).cast("int").alias("at")).agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[rows["at"].to_numpy()] = rows["n"].to_numpy()
+    return counts
 
 
 def _similar_sizes(one: Column, two: Column, percent: int) -> Column:
@@ -70,38 +97,64 @@ def _can_share(n_a: Column, left_a: Column, n_b: Column, left_b: Column, percent
     return cut_short | (F.least(left_a, left_b) * (100 + percent) >= (n_a + n_b) * percent)
 
 
-def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
-    """``value, id, n, left``: retained values with the documents that have to be looked up by them.
+def _inverted_lists(sketches: DataFrame, classes: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """``value, id, n, left, sign1, sign2``: retained values with the documents that have to be looked up by them.
 
     Two similar documents share at least ``need`` retained values. If both
     leave out the same-ordered last ``need - 1`` of their values, a shared one
-    remains, so only the rarest values of each sketch are kept. Widely shared
-    values, such as those of common phrases, drop out wherever a document has
-    enough of its own.
+    remains. Far fewer are enough for most: hashes order the values at random, so
+    each is shared with a chance that the similarity bounds from below. Common
+    values, such as those of frequent phrases, come last and may be the very
+    ones that are shared, so a document with many of them is looked up by more.
     """
-    size = F.size("sketch")
-    # A set that no partner's sketch can cut short shares the exact bound, others the likely one.
-    whole = F.ceil(F.col("n") * percent / 100)
-    need = F.when(F.col("n") * 100 <= SKETCH_SIZE * percent, whole).otherwise(F.least(whole, F.lit(LEAST_SHARED)))
-    postings = classes.select("id", "n", (size - need + 1).alias("keep"), size.alias("size"), F.explode("sketch").alias("value"))
-    shared = postings.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
-    own = Window.partitionBy("id")
-    ranked = postings.join(shared, "value").withColumns(
-        {"rank": F.row_number().over(own.orderBy("df", "value")), "common": F.count("*").over(own)}
-    )
-    # Values that no other document has come first and need no list.
-    return ranked.where("rank + size - common <= keep").select("value", "id", "n", (F.col("common") - F.col("rank") + 1).alias("left"))
+    # Chance puts no counter so far above the mean.
+    common = counts.mean() + 6 * counts.mean() ** 0.5 + 64
+    shared = sketches.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for doc, n, sketch in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                values = sketch.values.to_numpy()
+                whole = -(-n * percent // 100)
+                # A set that no partner's sketch can cut short shares the exact bound, others the likely one.
+                need = whole if n * 100 <= SKETCH_SIZE * percent else min(whole, LEAST_SHARED)
+                known = shared.value[values % COUNTERS]
+                known[known <= common] = 0
+                # The most that can be unshared among the values that aren't common.
+                apart = (1 - percent / 100) * len(values) / max(np.count_nonzero(known == 0), 1)
+                enough = np.ceil(np.log(MISSED) / np.log(apart)) if apart < 1 else np.inf
+                kept = values[np.lexsort((values, known))][: int(min(len(values) - need + 1, enough))]
+                found.append((kept, np.full(len(kept), doc), np.full(len(kept), n), len(values) - np.arange(len(kept))))
+            columns = [np.concatenate(column) for column in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["value", "id", "n", "left"])
+
+    # One sketch for each set, so that copies make no lists.
+    own = sketches.where("n > 0 AND id IS NOT NULL").groupBy("n", "print1", "print2").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
+    postings = saved(own.select("id", "n", "sketch").mapInArrow(rarest, "value long, id long, n long, left long"), "postings")
+    recurring = postings.groupBy("value").agg(F.count("*").alias("df")).where("df > 1").select("value")
+    return postings.join(recurring, "value").join(classes.select("id", "sign1", "sign2"), "id").select("value", "id", "n", "left", "sign1", "sign2")
+
+
+def _differing(one: str, two: str) -> Column:
+    """Signature bits in which every member of one group differs from every member of another.
+
+    ``all`` has the bits that all members of a group set, ``any`` those that some member sets.
+    """
+    parts = (f"bit_count(({one}.all{k} & ~{two}.any{k}) | ({two}.all{k} & ~{one}.any{k}))" for k in (1, 2))
+    return F.expr(" + ".join(parts))
 
 
 def _first_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """The smallest member of every list with each of the others."""
-    hubs = lists.groupBy("value").agg(F.min(F.struct("id", "n", "left")).alias("hub"))
+    hubs = lists.groupBy("value").agg(F.min(F.struct("id", "n", "left", "sign1", "sign2")).alias("hub"))
     return (
         lists.join(hubs, "value")
         .where(
             (F.col("id") > F.col("hub.id"))
             & _similar_sizes(F.col("n"), F.col("hub.n"), percent)
             & _can_share(F.col("n"), F.col("left"), F.col("hub.n"), F.col("hub.left"), percent)
+            & F.expr(f"bit_count(sign1 ^ hub.sign1) + bit_count(sign2 ^ hub.sign2) <= {MOST_DIFFERENT}")
         )
         .select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
         .distinct()
@@ -114,42 +167,59 @@ def _open_pairs(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     Lists are compared by component first, so that a large group of copies
     that is already connected makes no pairs.
     """
-    labelled = lists.join(labels, lists["id"] == labels["node"], "left").select("value", "id", "n", "left", F.coalesce("component", "id").alias("component"))
+    labelled = lists.join(labels, lists["id"] == labels["node"], "left").select("value", "id", "n", "left", "sign1", "sign2", F.coalesce("component", "id").alias("component"))
     mixed = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     labelled = labelled.join(mixed.select("value"), "value")
-    groups = labelled.groupBy("value", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("left").alias("left"))
+    groups = labelled.groupBy("value", "component").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("left").alias("left"),
+        *(f(f"sign{k}").alias(f"{name}{k}") for k in (1, 2) for name, f in (("all", F.bit_and), ("any", F.bit_or))),
+    )
     one, two = groups.alias("one"), groups.alias("two")
     # No two members can share more than the most favourable sizes and places of their components allow.
     cut_short = F.greatest("one.most", "two.most") > SKETCH_SIZE
     can_share = cut_short | (F.least("one.left", "two.left") * (100 + percent) >= (F.col("one.least") + F.col("two.least")) * percent)
-    facing = one.join(two, "value").where(
-        (F.col("one.component") < F.col("two.component"))
+    facing = one.join(
+        two,
+        (F.col("one.value") == F.col("two.value"))
+        & (F.col("one.component") < F.col("two.component"))
         & (F.col("one.least") * percent <= F.col("two.most") * 100)
         & (F.col("two.least") * percent <= F.col("one.most") * 100)
         & can_share
+        & (_differing("one", "two") <= MOST_DIFFERENT),
     )
-    facing = facing.select("value", F.col("one.component").alias("component"), F.col("two.component").alias("other"))
-    left = labelled.select("value", "component", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"))
-    right = labelled.select("value", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"))
+    facing = facing.select("one.value", F.col("one.component").alias("component"), F.col("two.component").alias("other"))
+    left = labelled.select("value", "component", F.struct("id", "n", "left", "sign1", "sign2").alias("a"))
+    right = labelled.select("value", F.col("component").alias("other"), F.struct("id", "n", "left", "sign1", "sign2").alias("b"))
     return (
         facing.join(left, ["value", "component"])
         .join(right, ["value", "other"])
-        .where(_similar_sizes(F.col("n_a"), F.col("n_b"), percent) & _can_share(F.col("n_a"), F.col("left_a"), F.col("n_b"), F.col("left_b"), percent))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .where(
+            _similar_sizes(F.col("a.n"), F.col("b.n"), percent)
+            & _can_share(F.col("a.n"), F.col("a.left"), F.col("b.n"), F.col("b.left"), percent)
+            & F.expr(f"bit_count(a.sign1 ^ b.sign1) + bit_count(a.sign2 ^ b.sign2) <= {MOST_DIFFERENT}")
+        )
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         .distinct()
     )
 
 
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _needed(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows that may belong to a pair, told by a bounded number of remainders of their ids."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bucket.alias("bucket")).distinct()
+    return rows.withColumn("bucket", bucket).join(F.broadcast(ids), "bucket", "left_semi").drop("bucket")
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs whose sketches don't rule out that they are similar."""
-    sketches = classes.select("id", "sketch")
+    sketches = _needed(sketches.select("id", "sketch"), pairs)
     one = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("one"))
     two = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("two"))
     union = F.slice(F.array_sort(F.array_union("one", "two")), 1, SKETCH_SIZE)
     shared = F.size(F.array_intersect(F.array_intersect("one", "two"), "union"))
     return (
         pairs.join(one, "a").join(two, "b").withColumn("union", union)
-        .where(shared * SKETCH_SIZE >= F.size("union") * LEAST_SHARED).select("a", "b")
+        .where(shared * SKETCH_SIZE >= F.size("union") * LEAST_SHARED).select("a", "b").distinct()
     )
 
 
@@ -168,9 +238,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                 similar.append(100 * both >= percent * (len(one) + len(two) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bucket.alias("bucket")).distinct()
-    docs = docs.withColumn("bucket", bucket).join(F.broadcast(needed), "bucket", "left_semi")
+    docs = _needed(docs, pairs)
     # The text of a list's smallest member joins last, so that it isn't shuffled once for each partner.
     two = docs.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     one = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -197,21 +265,20 @@ def near_duplicates(
     known = docs.where(F.col("id").isNotNull())
     sketches = saved(_sketches(docs, shingle_words), "sketches")
     whole = ["n", "print1", "print2"]
-    classes = saved(
-        sketches.where("n > 0 AND id IS NOT NULL").groupBy(*whole).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "classes"
-    )
-    lists = saved(_inverted_lists(classes, percent), "lists")
+    signs = (F.first(c).alias(c) for c in ("sign1", "sign2"))
+    classes = saved(sketches.where("n > 0 AND id IS NOT NULL").groupBy(*whole).agg(F.min("id").alias("id"), *signs), "classes")
+    lists = saved(_inverted_lists(sketches, classes, _rough_counts(sketches), percent), "lists")
 
-    likely = saved(_likely(_first_pairs(lists, percent), classes), "likely")
+    likely = saved(_likely(saved(_first_pairs(lists, percent), "first-pairs"), sketches), "likely")
     links = saved(_confirmed(likely, known, shingle_words, percent), "pairs")
     labels = components(links)
-    likely = saved(_likely(_open_pairs(lists, labels, percent), classes), "likely")
+    likely = saved(_likely(saved(_open_pairs(lists, labels, percent), "open-pairs"), sketches), "likely")
     if not likely.isEmpty():
         found = labels.select(F.col("component").alias("a"), F.col("node").alias("b"))
         labels = components(found.unionByName(_confirmed(likely, known, shingle_words, percent)))
 
     of_class = classes.join(labels, classes["id"] == labels["node"], "left").select(*whole, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
-    return sketches.drop("sketch").join(of_class, whole, "left").select(
+    return sketches.select("id", *whole).join(of_class, whole, "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     )
