@@ -51,7 +51,7 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _packed_locally(docs: DataFrame, tokenizer: str, text_col: str, end_id: int, size: int) -> DataFrame:
+def _packed_locally(docs: DataFrame, tokenizer: str, text_col: str, end_id: int, size: int, names_are_tokens: bool) -> DataFrame:
     names = docs.columns
     text_at = names.index(text_col)
     end = np.array([end_id], "<u4").tobytes()
@@ -61,7 +61,7 @@ def _packed_locally(docs: DataFrame, tokenizer: str, text_col: str, end_id: int,
         first_bin = partition << 32
         for batch in batches:
             rows, pieces = [], []
-            for row, ids in enumerate(encoder(tokenizer).encode(batch.column(text_at))):
+            for row, ids in enumerate(encoder(tokenizer, names_are_tokens).encode(batch.column(text_at))):
                 ids += end
                 total = len(ids) // 4
                 cuts = [0, *range(total % size or size, total + 1, size)]
@@ -101,7 +101,7 @@ def _merge_groups(bins: DataFrame, size: int) -> DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, *, text_col: str = "text", end_id: int = 0, sequence_tokens: int = SEQUENCE_TOKENS
+    docs: DataFrame, tokenizer: str, *, text_col: str = "text", end_id: int = 0, sequence_tokens: int = SEQUENCE_TOKENS, names_are_tokens: bool = False
 ) -> DataFrame:
     """The tokens of every row of ``docs`` as pieces placed in sequences.
 
@@ -112,11 +112,12 @@ def pack_documents(
     ``ids_crc32`` and ``ids`` (little-endian unsigned 32-bit), ``sequence_id``
     and ``offset`` in the sequence, without gaps. A null or empty text is one
     piece that holds only the end. Repeated rows are packed each for itself.
-    Input columns named like an output column are dropped.
+    Input columns named like an output column are dropped. ``names_are_tokens``
+    turns names of control tokens in a text into those tokens.
     """
     outputs = {*PIECE_NAMES, "sequence_id"}
     docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c == text_col or c.lower() not in outputs))
-    pieces = saved(_packed_locally(docs, tokenizer, text_col, end_id, sequence_tokens), "pieces")
+    pieces = saved(_packed_locally(docs, tokenizer, text_col, end_id, sequence_tokens, names_are_tokens), "pieces")
 
     emptiest = Window.partitionBy("partition").orderBy("length", "bin")
     level = (

@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's ids, read back from the token files written for them."""
-    files = write_token_files(table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    files = write_token_files(table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"), names_are_tokens=True)
     return read_token_files(files).withColumnRenamed("id", "doc_id")
 
 
@@ -75,7 +75,7 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json")).drop("ids")
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), names_are_tokens=True).drop("ids")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,9 @@ class Reader:
         return self.plain[start - self.plain_at[frame] : stop - self.plain_at[frame]]
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text", end_id: int = 1, folder: str | None = None) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text", end_id: int = 1, folder: str | None = None, names_are_tokens: bool = False
+) -> DataFrame:
     """Encode ``docs``, write them in order of their ids, and list the files.
 
     Returns ``file, place, tokens``; ``place`` orders the files. A null or
@@ -107,6 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id"
     one id are ordered by text. A task that is repeated writes a file of its
     own, and only files in the list count. ``folder`` is by default a new one in
     the shared folder; it must be a file system that Arrow can write to.
+    ``names_are_tokens`` turns names of control tokens in a text into those tokens.
     """
     folder = folder or new_folder(docs.sparkSession, "tokens")
     end = np.array([end_id], "<u4").tobytes()
@@ -120,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id"
         with store.open_output_stream(name, compression=None) as out:
             writer = Writer(out)
             for batch in batches:
-                for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1))):
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer, names_are_tokens).encode(batch.column(1))):
                     writer.add(doc_id, ids + end)
                     tokens += len(ids) // 4 + 1
             writer.close()
@@ -154,4 +157,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row for each file.
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = files.select("file", "folder", before.alias("before"))
-    return placed.repartition(F.col("file")).mapInArrow(read, "id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(max(placed.sparkSession.sparkContext.defaultParallelism, int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))), F.col("file")).mapInArrow(read, "id long, start long, n_tokens long, ids_crc32 long")

@@ -24,14 +24,18 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids."""
+    """Encodes texts as little-endian unsigned 32-bit ids.
 
-    def __init__(self, path: str):
+    Names of control tokens in a text are ordinary text, or the control tokens
+    themselves if ``names_are_tokens``, as the library has it by default.
+    """
+
+    def __init__(self, path: str, names_are_tokens: bool = False):
         # Spark's tasks already use every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # The names of control tokens are ordinary text when they stand in a document.
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not names_are_tokens
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()] if names_are_tokens else []
         self.known: dict[str, bytes | None] = {}
 
     def _learn(self, parts: set[str]) -> None:
@@ -50,7 +54,10 @@ class Encoder:
             parts = [text.split(" ") if text else [] for text in block.to_pylist()]
             self._learn({part for own in parts for part in own[1:]} - self.known.keys())
             starts = self.tokenizer.encode_batch_fast([own[0] if own else "" for own in parts], add_special_tokens=False)
-            for own, start in zip(parts, starts):
+            for own, start, text in zip(parts, starts, block.to_pylist()):
+                if text and any(name in text for name in self.names):
+                    encoded.append(_packed(self.tokenizer.encode(text, add_special_tokens=False).ids))
+                    continue
                 try:
                     encoded.append(_packed(start.ids) + b"".join(map(self.known.__getitem__, own[1:])))
                 except TypeError:  # some part can't be told from its neighbours
@@ -59,9 +66,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, names_are_tokens: bool = False) -> Encoder:
     """One encoder for each Python worker and vocabulary file."""
-    return Encoder(path)
+    return Encoder(path, names_are_tokens)
 
 
 def tokenizer_path(name: str) -> str:

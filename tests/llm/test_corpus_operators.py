@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,6 +18,7 @@ from medsupply.llm.packing import pack_documents
 from medsupply.llm.sharding import balanced_shards
 from medsupply.llm.token_files import read_token_files, write_token_files
 from medsupply.llm.token_lengths import length_histogram, token_lengths
+from medsupply.llm.tokens import Encoder
 
 BYTES = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
 WORDS = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
@@ -75,6 +77,15 @@ def test_token_files_give_back_every_document(spark):
         start += len(ids)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_names_of_control_tokens_can_be_tokens(path):
+    tokenizer = Tokenizer.from_file(path)
+    names = [token.content for token in tokenizer.get_added_tokens_decoder().values()][:3]
+    texts = [*TEXTS, *(f"a {name} b{name}{name}  c" for name in names)]
+    found = Encoder(path, names_are_tokens=True).encode(pa.array(texts))
+    assert names and found == [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+
+
 def test_packing_places_every_token_once(spark):
     texts = [*TEXTS, *("word " * n for n in range(1, 1500, 37))]
     pieces = pack_documents(documents(spark, texts).repartition(5), BYTES).collect()
