@@ -11,6 +11,7 @@ import os
 import struct
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -18,6 +19,9 @@ from medsupply.llm.words import blocks
 
 #: Parts that a task remembers before it starts afresh, which bounds its memory to some 160 MB.
 REMEMBERED = 800_000
+#: New parts that are encoded as one text where tokens tell the spaces apart, which costs less than a text for each.
+PARTS_PER_TEXT = 1000
+
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -37,14 +41,33 @@ class Encoder:
         self.tokenizer.encode_special_tokens = not names_are_tokens
         self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()] if names_are_tokens else []
         self.known: dict[str, bytes | None] = {}
+        # The sign by which the vocabulary writes a space, if it does, and the tokens that begin with it.
+        first = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0]
+        self.space = first[0] if first[0] != "a" else None
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(1 + max(vocabulary.values()), bool)
+        self.spaced[[at for token, at in vocabulary.items() if self.space and token[0] == self.space]] = True
 
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of each part with the space before it; None if more white space is next to a cut."""
         alone = [part for part in parts if part and not part[0].isspace() and not part[-1].isspace()]
         self.known.update(dict.fromkeys(parts))
+        if self.space:
+            alone = [part for i in range(0, len(alone), PARTS_PER_TEXT) for part in self._learn_together(alone[i : i + PARTS_PER_TEXT])]
         for part, found in zip(alone, self.tokenizer.encode_batch_fast([" " + part for part in alone], add_special_tokens=False)):
             self.known[part] = _packed(found.ids)
 
+    def _learn_together(self, parts: list[str]) -> list[str]:
+        """Remember parts by one call, and return them if their ids can't be told apart."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(self.spaced[ids])
+        # A control token may take a space with it, and a part may hold the sign for a space.
+        if len(starts) != len(parts) or any(self.space in part for part in parts):
+            return parts
+        packed, ends = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        self.known.update((part, packed[start:end]) for part, start, end in zip(parts, ends, ends[1:]))
+        return []
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
         if len(self.known) > REMEMBERED:
@@ -52,7 +75,7 @@ class Encoder:
         encoded = []
         for _, block in blocks(texts):
             parts = [text.split(" ") if text else [] for text in block.to_pylist()]
-            self._learn({part for own in parts for part in own[1:]} - self.known.keys())
+            self._learn(set().union(*(own[1:] for own in parts)).difference(self.known))
             starts = self.tokenizer.encode_batch_fast([own[0] if own else "" for own in parts], add_special_tokens=False)
             for own, start, text in zip(parts, starts, block.to_pylist()):
                 if text and any(name in text for name in self.names):
