@@ -25,30 +25,36 @@ from medsupply.llm.tokens import encoder
 SEQUENCE_TOKENS = 2048
 #: Partitions or merged groups whose underfull sequences meet in one task.
 FAN_IN = 32
-#: Underfull sequences that a group hands on. Best fit leaves at most one that is half empty, and each of those
-#: needs one partner, so the emptiest few offer all merges that can still happen; the others are final as they are.
-HANDED_ON = 64
+#: Underfull sequences that a group hands on. Two sequences fit together only if one is half empty, and best fit leaves
+#: at most one of those in a group. So ``FAN_IN`` groups need as many partners at most, and the emptiest serve best:
+#: these few offer all merges that can still happen, and the others are final as they are.
+HANDED_ON = 2 * FAN_IN
 
 PIECE = "piece int, start long, length long, ids_crc32 long, ids binary, bin long, offset long, partition long"
 PIECE_NAMES = [column.split()[0] for column in PIECE.split(", ")]
 
 
-def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bin and offset of each item, each put where it leaves the least room, longest first."""
-    bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    room: list[tuple[int, int]] = []
-    used = 0
-    for i in np.argsort(-lengths, kind="stable").tolist():
-        need = int(lengths[i])
-        at = bisect_left(room, (need, -1))
-        if at < len(room):
-            left, bins[i] = room.pop(at)
-        else:
-            left, bins[i], used = size, used, used + 1
-        offsets[i] = size - left
-        if left > need:
-            insort(room, (left - need, int(bins[i])))
-    return bins, offsets
+class BestFit:
+    """Puts items where they leave the least room. Bins stay open for later calls."""
+
+    def __init__(self, size: int):
+        self.size, self.used = size, 0
+        self.room: list[tuple[int, int]] = []
+
+    def place(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bin and offset of each item; the longest are placed first."""
+        bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+        for i in np.argsort(-lengths, kind="stable").tolist():
+            need = int(lengths[i])
+            at = bisect_left(self.room, (need, -1))
+            if at < len(self.room):
+                left, bins[i] = self.room.pop(at)
+            else:
+                left, bins[i], self.used = self.size, self.used, self.used + 1
+            offsets[i] = self.size - left
+            if left > need:
+                insort(self.room, (left - need, int(bins[i])))
+        return bins, offsets
 
 
 def _packed_locally(docs: DataFrame, tokenizer: str, text_col: str, end_id: int, size: int, names_are_tokens: bool) -> DataFrame:
@@ -58,7 +64,7 @@ def _packed_locally(docs: DataFrame, tokenizer: str, text_col: str, end_id: int,
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
-        first_bin = partition << 32
+        open_bins = BestFit(size)
         for batch in batches:
             rows, pieces = [], []
             for row, ids in enumerate(encoder(tokenizer, names_are_tokens).encode(batch.column(text_at))):
@@ -70,11 +76,10 @@ def _packed_locally(docs: DataFrame, tokenizer: str, text_col: str, end_id: int,
                     rows.append(row)
                     pieces.append((piece, start, stop - start, zlib.crc32(part), part))
             lengths = np.array([p[2] for p in pieces], np.int64)
-            bins, offsets = best_fit(lengths, size)
+            bins, offsets = open_bins.place(lengths)
             kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             columns = [pa.array([p[k] for p in pieces], kind) for k, kind in enumerate(kinds)]
-            columns += [pa.array(first_bin + bins), pa.array(offsets), pa.array(np.full(len(rows), partition, np.int64))]
-            first_bin += int(bins.max()) + 1 if len(bins) else 0
+            columns += [pa.array((partition << 32) + bins), pa.array(offsets), pa.array(np.full(len(rows), partition, np.int64))]
             kept = [c for i, c in enumerate(batch.columns) if i != text_at]
             yield pa.RecordBatch.from_arrays([*(c.take(pa.array(rows, pa.int64())) for c in kept), *columns], [*(n for n in names if n != text_col), *PIECE_NAMES])
 
@@ -86,7 +91,7 @@ def _merge_groups(bins: DataFrame, size: int) -> DataFrame:
     """One level of merging: ``group, length, members``, where members are bins with their shift."""
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        found, shift = best_fit(rows["length"].to_numpy(), size)
+        found, shift = BestFit(size).place(rows["length"].to_numpy())
         merged: dict[int, list] = {}
         for i in np.lexsort((shift, found)).tolist():
             members = merged.setdefault(int(found[i]), [0, []])

@@ -102,6 +102,16 @@ def test_packing_places_every_token_once(spark):
         assert all(r["ids_crc32"] == crc(ids[r["start"] : r["start"] + r["length"]]) for r in own)
 
 
+def test_packing_fills_sequences_over_many_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        pieces = pack_documents(documents(spark, ["word " * (200 + 7 * (i % 90)) for i in range(600)]).repartition(2), BYTES).cache()
+        used, tokens = pieces.selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert used <= 1.15 * tokens / 2048
+
+
 def test_length_histogram_answers_every_limit(spark):
     texts = [*TEXTS, *("word " * n for n in range(0, 60, 3))]
     lengths = [len(ids_of(BYTES, t)) for t in texts]
