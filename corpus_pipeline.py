@@ -6,6 +6,9 @@ repeats work of its own stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,24 +21,43 @@ from medsupply.llm.storage import saved
 from medsupply.llm.tokens import tokenizer_path
 from medsupply.llm.toxicity import train_on, with_toxicity
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Columns of documents that the stages look at.
+KNOWN = ("doc_id", "source", "text")
+
+
+def whole_rows(stage: Stage) -> Stage:
+    """Carry further columns of any name through a stage that drops rows, under names that clash with nothing."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        plain = docs.toDF(*(c if c in KNOWN else f"further_{i}" for i, c in enumerate(docs.columns)))
+        return stage(spark, plain, sf_dir).toDF(*docs.columns)
+
+    return apply
+
 
+@whole_rows
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, finds harmless."""
     model = train_on(docs, table(spark, sf_dir, "labels"))
     return with_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 
+@whole_rows
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return judged(saved(measured(docs), "quality")).where("kept").select(docs.columns)
 
 
+@whole_rows
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates; repeated rows go too."""
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
+@whole_rows
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     return find_benchmark_passages(docs, table(spark, sf_dir, "benchmark")).where("NOT contaminated").select(docs.columns)

@@ -176,9 +176,11 @@ def find_benchmark_passages(
     The benchmark is searched for in passes of bounded size, so it may be of
     any length.
     """
-    kept = [c for c in docs.columns if c not in ("n_words", "n_hit", "items", "contaminated")]
+    kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_hit", "items", "contaminated")]
+    # Under their places, input columns can't clash with those of the search.
+    found_text = f"_{kept.index(text_col)}"
     found = docs.select(
-        *(F.col(f"`{c}`") for c in kept),
+        *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)),
         F.lit(None).cast("long").alias("_n_words"),
         F.array().cast("array<long>").alias("_hits"),
         F.array().cast("array<string>").alias("_items"),
@@ -186,12 +188,12 @@ def find_benchmark_passages(
     passes = 0
     for items in _passes(benchmark, item_id_col, item_text_col, window_words):
         found = saved(found, "decontamination") if passes else found
-        found = _search(found, text_col, _index(docs, text_col, items, window_words), [name for name, _ in items])
+        found = _search(found, found_text, _index(docs, text_col, items, window_words), [name for name, _ in items])
         passes += 1
     if not passes:
-        found = _search(found, text_col, [], [])
+        found = _search(found, found_text, [], [])
     return found.select(
-        *(F.col(f"`{c}`") for c in kept),
+        *(F.col(f"_{i}").alias(c) for i, c in enumerate(kept)),
         F.col("_n_words").alias("n_words"),
         F.size("_hits").cast("long").alias("n_hit"),
         F.col("_items").alias("items"),

@@ -199,8 +199,9 @@ def train_on(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text
     labels = labels.select(F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("_toxic")).dropna()
     counts = {row["_toxic"]: row["count"] for row in labels.groupBy("_toxic").count().collect()}
     toxic, clean = (labels.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id")).limit(TRAINING_TEXTS) for kind in (True, False))
-    drawn = docs.join(F.broadcast(toxic.unionByName(clean)), F.col(id_col) == F.col("_id"))
-    rows = drawn.select(F.col(text_col).alias("text"), "_toxic").orderBy("_id", "text").collect()
+    docs = docs.select(F.col(f"`{id_col}`").alias("_doc"), F.col(f"`{text_col}`").alias("text"))
+    drawn = docs.join(F.broadcast(toxic.unionByName(clean)), F.col("_doc") == F.col("_id"))
+    rows = drawn.orderBy("_id", "text").select("text", "_toxic").collect()
     share = counts.get(True, 0) / max(sum(counts.values()), 1)
     return train([r["text"] for r in rows], [r["_toxic"] for r in rows], share or 0.1)
 
