@@ -120,17 +120,20 @@ def product_presentations(releases: DataFrame) -> DataFrame:
     return rows.groupBy("VMP_AMP").agg(F.min_by("bnf", order).alias("BNFCode"))
 
 
-def newest_details(details: DataFrame) -> DataFrame:
-    """Hierarchy rows of the newest details file only, first row per padded presentation code."""
+def newest_details_rows(details: DataFrame) -> DataFrame:
+    """All rows of the newest details file, by the period in its name."""
     files = details.select("source_file").distinct()
     newest = files.agg(
         F.max_by("source_file", F.struct(period_of(F.col("source_file")).alias("p"), F.col("source_file"))).alias(
             "source_file"
         )
     )
-    rows = details.join(F.broadcast(newest), "source_file", "left_semi").withColumn(
-        "PADDED", pad_code("BNF_PRESENTATION_CODE")
-    )
+    return details.join(F.broadcast(newest), "source_file", "left_semi")
+
+
+def newest_details(details: DataFrame) -> DataFrame:
+    """Hierarchy rows of the newest details file only, first row per padded presentation code."""
+    rows = newest_details_rows(details).withColumn("PADDED", pad_code("BNF_PRESENTATION_CODE"))
     first = rows.groupBy("PADDED").agg(F.min_by(F.struct(*HIERARCHY_COLUMNS), F.col("row_pos")).alias("h"))
     return first.select(F.col("PADDED").alias("BNF_PRESENTATION_CODE"), "h.*")
 

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medsupply.functions import clean_code, strip_ws
-from medsupply.operators import analytics, harmonise, lookups, quality, shortages, stationarity, timeseries, value_counts
+from medsupply.operators import analytics, harmonise, history, lookups, quality, shortages, signals, stationarity, substances, timeseries, value_counts
 from medsupply.plans.forecasting import lab
 from medsupply.plans.publishing import export_csv, publish
-from medsupply.plans.redeliveries import compare_deliveries, ingest_deliveries, locate_codes
+from medsupply.plans.redeliveries import apply_deliveries, compare_deliveries, ingest_deliveries, locate_codes
 from medsupply.plans.warehouse import FEED_ORDER, warehouse
 from medsupply.session import shared_dir
 from medsupply.sources import catalog, workbooks
@@ -77,6 +77,11 @@ def delimited_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_deliveries(warehouse(spark, data_dir))
 
 
+def apply_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interim sums of all feeds, brought up to date with the files that were sent again as raw text."""
+    return apply_deliveries(warehouse(spark, data_dir))
+
+
 def redelivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the rows of each file that was sent again differ from those already held."""
     return compare_deliveries(warehouse(spark, data_dir))
@@ -87,6 +92,13 @@ def locate_code_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_codes(warehouse(spark, data_dir))
 
 
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's national cost grew as files arrived."""
+    w = warehouse(spark, data_dir)
+    feeds = {f: w.feed_rows(f).select("file_id", "YEAR_MONTH", history.COST_COLUMNS[f]) for f in FEED_ORDER}
+    return history.revision_history(w.files(), feeds)
+
+
 def file_period_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period covered by each feed, read from its file names."""
     return catalog.file_period_range(warehouse(spark, data_dir).files())
@@ -128,6 +140,18 @@ def resolved_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).crosswalk()
 
 
+def crosswalk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which release to which each presentation code meant which product."""
+    return history.crosswalk_history(warehouse(spark, data_dir).raw("code_releases", ["release_file", "level", "bnf_code", "snomed_code"]))
+
+
+def place_hospital_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital products without a presentation code, placed in the hierarchy by the substance they name."""
+    w = warehouse(spark, data_dir)
+    products = substances.hospital_products(w.raw("hospital_rows", ["VMP_SNOMED_CODE", "VMP_PRODUCT_NAME", "INDICATIVE_COST"]), w.missing_codes())
+    return substances.place_by_name(w.written("hospital_only", products), substances.named_substances(w.raw("bnf_details")))
+
+
 def workbook_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each presentation code resolved from a folder of crosswalk workbooks; skipped ones are written with the reason."""
     w = warehouse(spark, data_dir)
@@ -538,3 +562,21 @@ def shortage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
     cases = shortages.shortage_cases(w.curated(), w.raw("price_concessions"))
     return shortages.shortage_risk(w.written("shortage_cases", cases.repartition("VMP_AMP").sortWithinPartitions("VMP_AMP", "month")))
+
+
+def supplier_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Substances that hang on one or few suppliers, month by month."""
+    columns = ["BNF_CHEMICAL_SUBSTANCE_CODE", "YEAR_MONTH", "SUPPLIER_NAME", "ITEMS"]
+    return signals.supplier_dependence(warehouse(spark, data_dir).raw("dispensing_rows", columns))
+
+
+def regional_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where prescribing of a product departs from its usual level in a region."""
+    return signals.regional_demand_surges(warehouse(spark, data_dir).curated())
+
+
+def shortage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long shortages last in each drug chapter, counting those that haven't ended; the episodes are written first."""
+    w = warehouse(spark, data_dir)
+    episodes = w.written("shortage_episodes", signals.shortage_episodes(w.raw("price_concessions", ["YearMonth", "VMP"])))
+    return signals.shortage_durations(episodes, w.dimension())

@@ -45,6 +45,22 @@ def ingest_deliveries(w: Warehouse) -> DataFrame:
     return w.written("deliveries/interim", deliveries.stacked(parts).select("feed", *DIMENSIONS, *MEASURES))
 
 
+def apply_deliveries(w: Warehouse) -> DataFrame:
+    """Interim sums of all feeds after each readable raw file has replaced the held rows of its ``file_id``.
+
+    A file with a header but no rows leaves none. Unreadable files, listed in
+    the report that is written first, replace nothing.
+    """
+    delivery_report(w)
+    parts = []
+    for feed in FEED_ORDER:
+        headers, sent = _decoded(w, feed)
+        held = w.feed_rows(feed).join(headers.where("readable").select("file_id"), "file_id", "left_anti")
+        rows = conform(held, w.files(), FEEDS[feed]).unionByName(conform(sent, headers, FEEDS[feed]))
+        parts.append(aggregate_feed(rows, FEEDS[feed]).withColumn("feed", F.lit(feed)))
+    return w.written("deliveries/updated", deliveries.stacked(parts).select("feed", *DIMENSIONS, *MEASURES))
+
+
 def compare_deliveries(w: Warehouse) -> DataFrame:
     """Per raw file: rows sent and held, and those that only one side has."""
     counts = ["sent_rows", "held_rows", "only_sent", "only_held"]
