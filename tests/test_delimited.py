@@ -15,7 +15,7 @@ from medsupply.plans.publishing import csv_profile
 from medsupply.sources.deliveries import delivered_rows, delivery_headers
 from medsupply.sources.delimited import NULL_WORDS, cells, folder_files, folder_pieces, headers, stored_pieces, whole_records
 from medsupply.sources.feeds import EPD, aggregate_feed, conform
-from medsupply.sources.sinks import write_csv
+from medsupply.sources.sinks import CSV_FILE_ROWS, read_csv, write_csv
 
 
 def _file(seed, ending):
@@ -93,6 +93,17 @@ def test_csv_copies_read_back_unchanged(spark):
     assert {tuple(r) for r in csv_profile(spark, folder).collect()} == {("costs", "code", 1, 11, 9, 8), ("costs", "cost", 2, 11, 11, 3), ("costs", "nothing", 3, 11, 0, 0)}
 
 
+def test_csv_copies_are_cut_into_files_that_many_tasks_read(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    rows = spark.range(0, CSV_FILE_ROWS + 2, 1, 1)
+    write_csv(rows.selectExpr("if(id % 2 = 0, 'one\rtwo\nthree', concat(id, '\\\\\"')) AS `a.b`", "CAST(NULL AS string) AS c"), folder + "/long")
+    back = read_csv(spark, folder + "/long")
+    assert len(back.inputFiles()) == 2
+    assert back.where("`a.b` = 'one\rtwo\nthree'").count() == CSV_FILE_ROWS // 2 + 1
+    found = {tuple(r) for r in csv_profile(spark, folder).collect()}
+    assert found == {("long", "a.b", 1, CSV_FILE_ROWS + 2, CSV_FILE_ROWS + 2, CSV_FILE_ROWS // 2 + 2), ("long", "c", 2, CSV_FILE_ROWS + 2, 0, 0)}
+
+
 def test_code_columns_are_found_by_their_values(spark):
     rows = [(1, ["x", " 0101 ", "0101"]), (1, ["7.0", "0102.0", "0102"]), (1, ["y", None, "zz"]), (2, ["7", "q"]), (2, ["8"])]
     heads = [(1, ["a", "b", "c"]), (2, ["only"]), (3, [])]
