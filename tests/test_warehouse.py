@@ -4,8 +4,10 @@ import tempfile
 
 from compare import diff
 
+from medsupply.operators.harmonise import FACT_KEYS, reaggregate
 from medsupply.plans.publishing import current_table, publish
 from medsupply.plans.warehouse import Warehouse
+from medsupply.sources.feeds import FACT_MEASURES
 
 
 def test_second_run_leaves_one_current_copy_of_each_table(spark, small_dir):
@@ -29,3 +31,15 @@ def test_second_run_leaves_one_current_copy_of_each_table(spark, small_dir):
     assert {r["total_input_rows"] for r in ledger.where("dataset = 'PCA'").collect()} == {
         spark.read.parquet(small_dir + "/dispensing_rows.parquet").count()
     }
+
+
+def test_facts_are_summed_with_few_months_in_each_task(spark):
+    keys = [f"CAST(id % {40 if k == 'YEAR_MONTH' else 50} + 100 AS string) AS {k}" for k in FACT_KEYS]
+    facts = reaggregate(spark.range(4000).selectExpr(*keys, *(f"CAST(1 AS decimal(38,6)) AS {m}" for m in FACT_MEASURES)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert facts.selectExpr("spark_partition_id()", "YEAR_MONTH").distinct().count() < 40 + tasks
+        assert facts.count() == 200 and facts.agg({FACT_MEASURES[0]: "sum"}).first()[0] == 4000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
