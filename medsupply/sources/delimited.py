@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Candidate delimiters; a header without a most frequent one is split at commas.
@@ -196,7 +196,6 @@ def cells(records: DataFrame, heads: DataFrame, null_words: Sequence[str] = NULL
 def named_rows(rows: DataFrame, heads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``file_id`` and ``columns`` of :func:`cells`, found by name in each file's header; null where a file lacks them."""
 
-    def value(c: str) -> Column:
-        return F.get("cells", F.array_position("header", c).cast("int") - 1).alias(c)
-
-    return rows.join(heads.select("file_id", "header"), "file_id").select("file_id", *map(value, columns))
+    # Places are looked up once per file, before the join, not once per row.
+    places = heads.select("file_id", *((F.array_position("header", c).cast("int") - 1).alias(f"_at_{i}") for i, c in enumerate(columns)))
+    return rows.join(places, "file_id").select("file_id", *(F.get("cells", F.col(f"_at_{i}")).alias(c) for i, c in enumerate(columns)))

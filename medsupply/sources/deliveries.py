@@ -70,13 +70,15 @@ def redelivery_differences(headers: DataFrame, sent: DataFrame, held: DataFrame)
     counted before they are compared, so repeats cost nothing.
     """
     columns = [c for c in held.columns if c != "file_id"]
+    # Headers are searched once per file, before the join, not once per row.
+    shared = headers.select("file_id", *(F.array_contains("header", c).alias(f"_has_{i}") for i, c in enumerate(columns)))
 
-    def comparable(c: str) -> Column:
-        return F.when(F.array_contains("header", c) & ~F.col(c).isin(*NULL_WORDS), F.col(c)).alias(c)
+    def comparable(i: int, c: str) -> Column:
+        return F.when(F.col(f"_has_{i}") & ~F.col(c).isin(*NULL_WORDS), F.col(c)).alias(c)
 
     def counted(rows: DataFrame, is_sent: int) -> DataFrame:
-        rows = rows.join(headers.select("file_id", "header"), "file_id")
-        return rows.select("file_id", *map(comparable, columns), F.lit(is_sent).alias("sent"), F.lit(1 - is_sent).alias("held"))
+        rows = rows.join(shared, "file_id")
+        return rows.select("file_id", *(comparable(*c) for c in enumerate(columns)), F.lit(is_sent).alias("sent"), F.lit(1 - is_sent).alias("held"))
 
     equal = counted(sent, 1).unionByName(counted(held, 0)).groupBy("file_id", *columns).agg(F.sum("sent").alias("sent"), F.sum("held").alias("held"))
     surplus = F.col("sent") - F.col("held")

@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import zipfile
 
+from medsupply.sources import deliveries, delimited
 from medsupply.operators.lookups import resolve_crosswalk
 from medsupply.sources.deliveries import delivered_rows, delivery_headers, redelivery_differences
 from medsupply.sources.delimited import delimiter_of, stored_pieces, whole_records
@@ -91,3 +92,14 @@ def test_codes_resolve_from_workbooks(spark):
     assert found == {"0101": ("93210001000", "map_20240201.xlsx"), "0102": ("8", "map_20240101.xlsx")}
     skipped = {r["file_name"]: r["reason"] for r in skipped_workbooks(decoded).collect()}
     assert skipped.keys() == {"map_20240301.xlsx", "map_20240401.xlsx"} and skipped["map_20240301.xlsx"] == "no column SNOMED_CODE"
+
+
+def test_headers_are_searched_once_per_file(spark):
+    heads = spark.sql("SELECT * FROM VALUES (1L, array('a', 'b')), (2L, array('b')) AS t(file_id, header)")
+    rows = delimited.named_rows(spark.createDataFrame([(1, ["x", "y"]), (2, ["z"])], "file_id long, cells array<string>"), heads, ["b", "a"])
+    compared = deliveries.redelivery_differences(heads, rows, rows)
+    for table, search in ((rows, "array_position"), (compared, "array_contains")):
+        # What depends on headers alone is worked out before any row is read.
+        assert search not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, rows.collect())) == [(1, "y", "x"), (2, "z", None)]
+    assert sorted(map(tuple, compared.collect())) == [(1, 1, 1, 0, 0), (2, 1, 1, 0, 0)]
