@@ -157,6 +157,7 @@ class ForecastLab:
         return self._memo(f"pred/{family}", build)
 
     def members(self) -> DataFrame:
+        self.fit_models([(family, "train") for family in MEMBER_NAMES])
         parts = [
             self.validation_predictions(f).withColumn("model", F.lit(name)) for f, name in MEMBER_NAMES.items()
         ]
@@ -173,6 +174,7 @@ class ForecastLab:
         return forecast.score(self.members().unionByName(blended), ["series"])
 
     def importances(self) -> DataFrame:
+        self.fit_models([(family, "train") for family in IMPORTANCE_NAMES])
         rows = []
         for family, name in IMPORTANCE_NAMES.items():
             for series, model in self.models(family).items():

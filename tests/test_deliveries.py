@@ -4,10 +4,9 @@ import datetime as dt
 import io
 import zipfile
 
-from medsupply.sources import deliveries, delimited
 from medsupply.operators.lookups import resolve_crosswalk
 from medsupply.sources.deliveries import delivered_rows, delivery_headers, redelivery_differences
-from medsupply.sources.delimited import delimiter_of, stored_pieces, whole_records
+from medsupply.sources.delimited import delimiter_of, named_rows, stored_pieces, whole_records
 from medsupply.sources.feeds import FEEDS, aggregate_feed, conform
 from medsupply.sources.workbooks import crosswalk_rows, decode_workbooks, skipped_workbooks
 
@@ -96,8 +95,8 @@ def test_codes_resolve_from_workbooks(spark):
 
 def test_headers_are_searched_once_per_file(spark):
     heads = spark.sql("SELECT * FROM VALUES (1L, array('a', 'b')), (2L, array('b')) AS t(file_id, header)")
-    rows = delimited.named_rows(spark.createDataFrame([(1, ["x", "y"]), (2, ["z"])], "file_id long, cells array<string>"), heads, ["b", "a"])
-    compared = deliveries.redelivery_differences(heads, rows, rows)
+    rows = named_rows(spark.createDataFrame([(1, ["x", "y"]), (2, ["z"])], "file_id long, cells array<string>"), heads, ["b", "a"])
+    compared = redelivery_differences(heads, rows, rows)
     for table, search in ((rows, "array_position"), (compared, "array_contains")):
         # What depends on headers alone is worked out before any row is read.
         assert search not in table._jdf.queryExecution().optimizedPlan().toString()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from threading import Barrier
 from types import SimpleNamespace
 
 import numpy as np
@@ -161,3 +162,12 @@ def test_horizon_has_the_next_four_months_with_their_bounds(lab, monkeypatch):
         assert row["prediction_std"] == pytest.approx(np.std(errors, ddof=1))
         assert row["prediction_upper"] - row["predicted_value"] == pytest.approx(1.96 * row["prediction_std"])
         assert row["predicted_value"] - row["prediction_lower"] == pytest.approx(1.96 * row["prediction_std"])
+
+
+@pytest.mark.parametrize("query", ["members", "importances"])
+def test_models_of_all_families_are_fitted_at_once(spark, query):
+    lab, together = ForecastLab(SimpleNamespace(spark=spark)), Barrier(4)
+    lab._cache["chosen"] = {"one": [], "two": []}
+    # A fit that waits for the three others fails if they only start after it.
+    lab._fit = lambda family, scope, series: [together.wait(20)] and None
+    assert getattr(lab, query)().count() == 0
