@@ -19,8 +19,10 @@ from medsupply.llm.words import blocks
 
 #: Parts that a task remembers before it starts afresh, which bounds its memory to some 160 MB.
 REMEMBERED = 800_000
-#: New parts that are encoded as one text where tokens tell the spaces apart, which costs less than a text for each.
+#: New parts that are encoded as one text, which costs less than a text for each.
 PARTS_PER_TEXT = 1000
+#: A control character that stands between such parts if the vocabulary drops spaces.
+MARK = "\x01"
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -47,25 +49,32 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(1 + max(vocabulary.values()), bool)
         self.spaced[[at for token, at in vocabulary.items() if self.space and token[0] == self.space]] = True
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of each part with the space before it; None if more white space is next to a cut."""
         alone = [part for part in parts if part and not part[0].isspace() and not part[-1].isspace()]
         self.known.update(dict.fromkeys(parts))
-        if self.space:
+        if self.space or len(self.mark) == 1:
             alone = [part for i in range(0, len(alone), PARTS_PER_TEXT) for part in self._learn_together(alone[i : i + PARTS_PER_TEXT])]
         for part, found in zip(alone, self.tokenizer.encode_batch_fast([" " + part for part in alone], add_special_tokens=False)):
             self.known[part] = _packed(found.ids)
 
     def _learn_together(self, parts: list[str]) -> list[str]:
         """Remember parts by one call, and return them if their ids can't be told apart."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
-        starts = np.flatnonzero(self.spaced[ids])
-        # A control token may take a space with it, and a part may hold the sign for a space.
-        if len(starts) != len(parts) or any(self.space in part for part in parts):
+        between = " " if self.space else f" {MARK} "
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + between.join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        if self.space:
+            starts = np.flatnonzero(self.spaced[ids])
+            ends = np.append(starts[1:], len(ids))
+        else:
+            marks = np.flatnonzero(ids == self.mark[0])
+            starts, ends = np.append(0, marks + 1), np.append(marks, len(ids))
+        # A control token may take a space with it, and a part may hold the sign for a space or the mark.
+        if len(starts) != len(parts) or any((self.space or MARK) in part for part in parts):
             return parts
-        packed, ends = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-        self.known.update((part, packed[start:end]) for part, start, end in zip(parts, ends, ends[1:]))
+        packed = ids.tobytes()
+        self.known.update((part, packed[start:end]) for part, start, end in zip(parts, (4 * starts).tolist(), (4 * ends).tolist()))
         return []
 
     def encode(self, texts: pa.Array) -> list[bytes]:

@@ -77,6 +77,27 @@ def test_token_files_give_back_every_document(spark):
         start += len(ids)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_new_words_are_encoded_together(path):
+    class Counted:
+        texts = 0
+
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = Encoder(path)
+    encoder.tokenizer = Counted(encoder.tokenizer)
+    # Words made up for the test; the last text holds the character that parts such words.
+    texts = [" ".join(f"w{i}\u00e9x{i * 7919}" for i in range(3000)), "a \x01 b\x01c  d"]
+    assert encoder.encode(pa.array(texts[:1])) == [np.array(ids_of(path, texts[0]), "<u4").tobytes()]
+    assert encoder.tokenizer.texts < 10
+    assert Encoder(path).encode(pa.array(texts)) == [np.array(ids_of(path, text), "<u4").tobytes() for text in texts]
+
+
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_names_of_control_tokens_can_be_tokens(path):
     tokenizer = Tokenizer.from_file(path)
