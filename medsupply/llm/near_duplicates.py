@@ -30,6 +30,8 @@ SKETCH_SIZE = 256
 #: of 6.4 at most. Fewer than this number are 4.7 deviations away: one pair in a million at the threshold itself,
 #: and practically none above it.
 LEAST_SHARED = 175
+#: So many standard deviations below its mean, a similar pair's share is found once in a million times.
+DEVIATIONS = 4.75
 #: Values are counted by so many remainders. The counts only order values, so sharing one costs time but no pair.
 COUNTERS = 1 << 20
 #: Chance that a similar pair shares none of the values by which its documents are looked up.
@@ -58,18 +60,19 @@ def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for _, texts in blocks(batch.column(1)):
-                words = word_hashes(texts, SPACED)
+            # Sketches are as large as texts, so those of a few texts at a time go back.
+            for start, texts in blocks(batch.column(1)):
+                rows, words = [], word_hashes(texts, SPACED)
                 for i in range(len(texts)):
                     found = _shingle_set(words.of(i), shingle_words)
                     # Sums of two unrelated functions of the hashes; both wrap around at 64 bits.
                     prints = (found.sum(), (found * (found >> 7)).sum()) if len(found) else (0, 0)
                     rows.append((len(found), *prints, *_signature(found), found[:SKETCH_SIZE]))
-            *numbers, kept = zip(*rows) if rows else [()] * 6
-            ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
-            values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *kept])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.int64()) for x in numbers), values], ["id", "n", "print1", "print2", "sign1", "sign2", "sketch"])
+                *numbers, kept = zip(*rows)
+                ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
+                values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(kept)))
+                ids = batch.column(0).slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(x, pa.int64()) for x in numbers), values], ["id", "n", "print1", "print2", "sign1", "sign2", "sketch"])
 
     return docs.mapInArrow(sketch, "id long, n long, print1 long, print2 long, sign1 long, sign2 long, sketch array<long>")
 
@@ -114,7 +117,7 @@ def _inverted_lists(sketches: DataFrame, classes: DataFrame, counts: np.ndarray,
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc, n, sketch in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            for n, sketch in zip(batch.column(1).to_pylist(), batch.column(4)):
                 values = sketch.values.to_numpy()
                 whole = -(-n * percent // 100)
                 # A set that no partner's sketch can cut short shares the exact bound, others the likely one.
@@ -124,14 +127,17 @@ def _inverted_lists(sketches: DataFrame, classes: DataFrame, counts: np.ndarray,
                 # The most that can be unshared among the values that aren't common.
                 apart = (1 - percent / 100) * len(values) / max(np.count_nonzero(known == 0), 1)
                 enough = np.ceil(np.log(MISSED) / np.log(apart)) if apart < 1 else np.inf
-                kept = values[np.lexsort((values, known))][: int(min(len(values) - need + 1, enough))]
-                found.append((kept, np.full(len(kept), doc), np.full(len(kept), n), len(values) - np.arange(len(kept))))
-            columns = [np.concatenate(column) for column in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["value", "id", "n", "left"])
-
-    # One sketch for each set, so that copies make no lists.
-    own = sketches.where("n > 0 AND id IS NOT NULL").groupBy("n", "print1", "print2").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
-    postings = saved(own.select("id", "n", "sketch").mapInArrow(rarest, "value long, id long, n long, left long"), "postings")
+                found.append(values[np.lexsort((values, known))][: int(min(len(values) - need + 1, enough))])
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            kept = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array([len(x) for x in batch.column(4)], pa.int64()), kept], ["id", "n", "print1", "print2", "size", "kept"])
+
+    # One set of values for each shingle set, so that copies make no lists. Only the few that are kept are shuffled for that.
+    chosen = sketches.where("n > 0 AND id IS NOT NULL").select("id", "n", "print1", "print2", "sketch")
+    chosen = chosen.mapInArrow(rarest, "id long, n long, print1 long, print2 long, size long, kept array<long>")
+    own = chosen.groupBy("n", "print1", "print2").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("kept").alias("kept"))
+    postings = own.select("id", "n", "size", F.posexplode("kept").alias("place", "value"))
+    postings = saved(postings.select("value", "id", "n", (F.col("size") - F.col("place")).alias("left")), "postings")
     recurring = postings.groupBy("value").agg(F.count("*").alias("df")).where("df > 1").select("value")
     return postings.join(recurring, "value").join(classes.select("id", "sign1", "sign2"), "id").select("value", "id", "n", "left", "sign1", "sign2")
 
@@ -210,16 +216,24 @@ def _needed(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", bucket).join(F.broadcast(ids), "bucket", "left_semi").drop("bucket")
 
 
-def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs whose sketches don't rule out that they are similar."""
-    sketches = _needed(sketches.select("id", "sketch"), pairs)
-    one = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("one"))
-    two = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("two"))
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sketches don't rule out that they are similar.
+
+    The smallest hashes are a sample of the union. The larger its part of the
+    union, the less chance has a say; sketches that hold the whole sets decide.
+    """
+    sketches = _needed(sketches.select("id", "n", "sketch"), pairs)
+    one = sketches.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("one"))
+    two = sketches.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("two"))
     union = F.slice(F.array_sort(F.array_union("one", "two")), 1, SKETCH_SIZE)
     shared = F.size(F.array_intersect(F.array_intersect("one", "two"), "union"))
+    share, drawn = percent / 100, F.size("union")
+    # Similar sets have no larger union than this.
+    whole = (F.col("n_a") + F.col("n_b")) / (1 + share)
+    spread = F.sqrt(drawn * share * (1 - share) * F.greatest(whole - drawn, F.lit(0)) / F.greatest(whole - 1, F.lit(1)))
     return (
         pairs.join(one, "a").join(two, "b").withColumn("union", union)
-        .where(shared * SKETCH_SIZE >= F.size("union") * LEAST_SHARED).select("a", "b").distinct()
+        .where(shared + 1e-6 >= drawn * share - DEVIATIONS * spread).select("a", "b").distinct()
     )
 
 
@@ -269,10 +283,10 @@ def near_duplicates(
     classes = saved(sketches.where("n > 0 AND id IS NOT NULL").groupBy(*whole).agg(F.min("id").alias("id"), *signs), "classes")
     lists = saved(_inverted_lists(sketches, classes, _rough_counts(sketches), percent), "lists")
 
-    likely = saved(_likely(saved(_first_pairs(lists, percent), "first-pairs"), sketches), "likely")
+    likely = saved(_likely(saved(_first_pairs(lists, percent), "first-pairs"), sketches, percent), "likely")
     links = saved(_confirmed(likely, known, shingle_words, percent), "pairs")
     labels = components(links)
-    likely = saved(_likely(saved(_open_pairs(lists, labels, percent), "open-pairs"), sketches), "likely")
+    likely = saved(_likely(saved(_open_pairs(lists, labels, percent), "open-pairs"), sketches, percent), "likely")
     if not likely.isEmpty():
         found = labels.select(F.col("component").alias("a"), F.col("node").alias("b"))
         labels = components(found.unionByName(_confirmed(likely, known, shingle_words, percent)))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from medsupply.llm.chat import format_conversations, read_back
 from medsupply.llm.components import components
-from medsupply.llm.near_duplicates import near_duplicates
+from medsupply.llm.near_duplicates import _likely, _sketches, near_duplicates
 from medsupply.llm.packing import pack_documents
 from medsupply.llm.sharding import balanced_shards
 from medsupply.llm.token_files import read_token_files, write_token_files
@@ -45,6 +45,13 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 120)}, 201: 200}
 
 
+def test_sketches_that_hold_whole_sets_decide(spark):
+    # One-word shingles made up for the test: of 100 words, text 1 shares 80 with text 0 and text 2 shares 79.
+    texts = [" ".join(f"w{i}" for i in range(start, stop)) for start, stop in ((0, 90), (10, 100), (11, 100))]
+    pairs = spark.createDataFrame([(0, 1), (0, 2)], "a long, b long")
+    assert [tuple(r) for r in _likely(pairs, _sketches(documents(spark, texts).toDF("id", "text"), 1), 80).collect()] == [(0, 1)]
+
+
 def test_near_duplicates_match_comparing_all_pairs(spark):
     draw = random.Random(3)
     texts = [None, "", " ", "one", "ONE", "one two", "two one"]
