@@ -32,6 +32,8 @@ LANDMARKS = 384
 #: Labelled texts of each class that are brought to the driver for training.
 TRAINING_TEXTS = 3000
 ROUNDS = 4
+#: Bytes of text scored at once. Working on them takes some hundred times as much memory.
+SCORED_BYTES = 1 << 18
 
 _BUCKETS = 1 << 18
 _SHAPES = [(0, *rest) for rest in combinations(range(1, LETTERS + MOST_GAPS), LETTERS - 1)]
@@ -220,9 +222,9 @@ def with_toxicity(docs: DataFrame, model: Model, *, text_col: str = "text") -> D
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            worst = [_worst(texts, model.weights) for _, texts in blocks(batch.column(text_at))]
-            margins = np.concatenate([np.zeros(0), *worst])
-            scores = 1 / (1 + np.exp(np.clip(model.slope * (model.middle - margins), -500, 500)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*names, "toxicity"])
+            for start, texts in blocks(batch.column(text_at), SCORED_BYTES):
+                margins = _worst(texts, model.weights)
+                scores = 1 / (1 + np.exp(np.clip(model.slope * (model.middle - margins), -500, 500)))
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, len(texts)).columns, pa.array(scores)], [*names, "toxicity"])
 
     return docs.mapInArrow(score, ", ".join([*(f"`{n}` {t}" for n, t in docs.dtypes), "toxicity double"]))
