@@ -69,13 +69,36 @@ def missingness(curated: DataFrame, columns: Sequence[str] = TABLE_COLUMNS) -> D
     )
 
 
-def duplicate_summary(curated: DataFrame, keys: Sequence[str] = FACT_KEYS, columns: Sequence[str] = TABLE_COLUMNS) -> DataFrame:
-    """Surplus rows per table: whole-row repeats and fact-key repeats; nulls compare equal."""
-    return curated.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("rows"),
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64("dataset", *keys)
+
+
+def key_repeats(curated: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+    """``dataset, hash, n``: rows for each hash of a fact key that several rows share, and the others together under null."""
+    counts = curated.groupBy("dataset", _key_hash(keys).alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("dataset", F.when(F.col("n") > 1, F.col("hash")).alias("hash")).agg(F.sum("n").alias("n"))
+
+
+def duplicate_summary(
+    curated: DataFrame, keys: Sequence[str] = FACT_KEYS, columns: Sequence[str] = TABLE_COLUMNS, repeats: DataFrame | None = None
+) -> DataFrame:
+    """Surplus rows per table: whole-row repeats and fact-key repeats; nulls compare equal.
+
+    Only rows whose key's hash repeats are compared in full. ``repeats`` has
+    the result of :func:`key_repeats` if it is written already. Spark then
+    broadcasts it if it is small, and doesn't shuffle the other facts.
+    """
+    repeats = key_repeats(curated, keys) if repeats is None else repeats
+    shared = repeats.where("hash IS NOT NULL").select("hash")
+    candidates = curated.withColumn("hash", _key_hash(keys)).join(shared, "hash", "left_semi")
+    surplus = candidates.groupBy("dataset").agg(
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*columns))).alias("row_surplus"),
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).alias("key_surplus"),
     )
+    none = F.lit(0).cast("bigint")
+    rows = repeats.select("dataset", F.col("n").alias("rows"), none.alias("row_surplus"), none.alias("key_surplus"))
+    parts = rows.unionByName(surplus.select("dataset", none.alias("rows"), "row_surplus", "key_surplus"))
+    return parts.groupBy("dataset").agg(*(F.sum(c).alias(c) for c in ("rows", "row_surplus", "key_surplus")))
 
 
 def key_coverage(curated: DataFrame, dimension: DataFrame, k: int = 10) -> DataFrame:

@@ -341,7 +341,8 @@ def missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-row and fact-key repeats of each curated feed table."""
-    return quality.duplicate_summary(warehouse(spark, data_dir).curated())
+    w = warehouse(spark, data_dir)
+    return quality.duplicate_summary(w.curated(), repeats=w.written("quality/repeats", quality.key_repeats(w.curated())))
 
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,17 +397,18 @@ def coherence_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quality check of the run folded into one nested JSON document.
 
-    The curated facts are read three times: for value counts, repeated rows and product keys.
+    The curated facts are read four times: for value counts, product keys, repeated keys and the rows that have them.
     """
     w = warehouse(spark, data_dir)
     c, dim = w.curated(), w.curated_dimension()
     counts = w.written("quality/value_counts", value_counts.value_counts(c))
     keys = w.written("quality/keys", c.select("dataset", "VMP_AMP", "VMP_AMP_TYPE").distinct())
+    repeats = w.written("quality/repeats", quality.key_repeats(c))
     tables = keys.select("dataset").distinct()
     per_table = {
         "summary": value_counts.table_summary(counts),
         "missingness": value_counts.missingness(counts),
-        "duplicates": quality.duplicate_summary(c),
+        "duplicates": quality.duplicate_summary(c, repeats=repeats),
         "schema": quality.schema_check(c, tables=tables),
         "signs": value_counts.sign_check(counts),
         "domains": value_counts.domain_check(counts),

@@ -40,6 +40,19 @@ def test_value_counts_answer_like_the_checks_on_rows(spark, small_dir):
 def test_the_report_reads_the_curated_table_at_most_four_times(spark, small_dir):
     w = warehouse(spark, small_dir)
     plan = queries.quality_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    # Value counts and keys are written before, with a scan each.
+    # Value counts, product keys and repeated keys are written before, with a scan each.
     files = [line for line in plan.splitlines() if "Relation" in line and "GenericShortage" in line]
-    assert w.curated().columns[-1] == "GenericShortage" and len(files) + 2 <= 4
+    assert w.curated().columns[-1] == "GenericShortage" and len(files) + 3 <= 4
+
+
+def test_repeats_are_counted_without_shuffling_the_other_rows(spark, tmp_path):
+    keys = [f"CAST(id % 5000 AS string) AS {k}" if k == "VMP_AMP" else f"CAST(NULL AS string) AS {k}" for k in quality.FACT_KEYS]
+    measures = [f"CAST(id DIV 5002 AS decimal(38,6)) AS {m}" for m in quality.FACT_MEASURES]
+    # Keys 0 to 3 come twice, the first two of them with equal measures.
+    spark.range(5004).selectExpr("'EPD' AS dataset", *keys, *measures, "0 AS GenericShortage").write.parquet(f"{tmp_path}/facts")
+    facts = spark.read.parquet(f"{tmp_path}/facts")
+    quality.key_repeats(facts).write.parquet(f"{tmp_path}/repeats")
+    found = quality.duplicate_summary(facts, repeats=spark.read.parquet(f"{tmp_path}/repeats"))
+    assert [tuple(r) for r in found.collect()] == [("EPD", 5004, 2, 4)]
+    assert [tuple(r) for r in quality.duplicate_summary(facts).collect()] == [("EPD", 5004, 2, 4)]
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
