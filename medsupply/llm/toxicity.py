@@ -13,7 +13,6 @@ weight for each, and scoring a text takes a few array operations per letter.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -34,6 +33,8 @@ TRAINING_TEXTS = 3000
 ROUNDS = 4
 #: Bytes of text scored at once. Working on them takes some hundred times as much memory.
 SCORED_BYTES = 1 << 18
+#: Words turned into dense rows at once while training.
+ROWS_AT_ONCE = 100
 
 _BUCKETS = 1 << 18
 _SHAPES = [(0, *rest) for rest in combinations(range(1, LETTERS + MOST_GAPS), LETTERS - 1)]
@@ -121,16 +122,26 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, penalty: float = 10.0)
     return w
 
 
-def _landmarks(bags: list[list[str]], y: np.ndarray) -> tuple[list[str], dict[str, float]]:
-    """Words that tell toxic texts most, then the most usual ones; and how much each toxic word tells."""
-    toxic, clean = Counter(), Counter()
-    for words, label in zip(bags, y):
-        (toxic if label > 0 else clean).update(words)
+def _word_bags(texts: list[str | None]) -> tuple[list[str], list[np.ndarray]]:
+    """All distinct words of ``LETTERS`` letters or more, sorted, and for each text the places of its own among them."""
+    seen: dict[str, int] = {}
+    bags = [np.array([seen.setdefault(w, len(seen)) for w in {*(t or "").lower().split()}], np.int32) for t in texts]
+    words = sorted(w for w in seen if sum(c.isalpha() for c in w) >= LETTERS)
+    place = np.full(len(seen), -1, np.int32)
+    place[[seen[w] for w in words]] = np.arange(len(words))
+    return words, [np.sort(at[at >= 0]) for at in (place[b] for b in bags)]
+
+
+def _landmarks(bags: list[np.ndarray], y: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words that tell toxic texts most, then the most usual ones; and how much each word tells."""
+    toxic, clean = (np.bincount(np.concatenate([b for b, kind in zip(bags, y > 0) if kind == wanted]), minlength=n_words) for wanted in (True, False))
     share = (y < 0).sum() / (y > 0).sum()
-    odds = {w: n * np.log(n * share / (clean[w] + 0.5)) for w, n in toxic.items() if n > 1}
-    telling = sorted(odds, key=lambda w: (-odds[w], w))[: LANDMARKS * 3 // 4]
-    usual = sorted(clean, key=lambda w: (-clean[w], w))[: LANDMARKS - len(telling)]
-    return list(dict.fromkeys(telling + usual)), odds
+    again = np.flatnonzero(toxic > 1)
+    odds = np.zeros(n_words)
+    odds[again] = toxic[again] * np.log(toxic[again] * share / (clean[again] + 0.5))
+    telling = again[np.argsort(-odds[again], kind="stable")][: LANDMARKS * 3 // 4]
+    usual = np.argsort(-clean, kind="stable")[: min(LANDMARKS - len(telling), np.count_nonzero(clean))]
+    return np.concatenate([telling, usual[~np.isin(usual, telling)]]), odds
 
 
 def train(texts: list[str | None], toxic: list[bool], share: float = 0.1) -> Model:
@@ -140,13 +151,13 @@ def train(texts: list[str | None], toxic: list[bool], share: float = 0.1) -> Mod
     every text scores below one half.
     """
     y = np.where(toxic, 1.0, -1.0)
-    bags = [sorted({w for w in (t or "").lower().split() if sum(c.isalpha() for c in w) >= LETTERS}) for t in texts]
-    y, bags = y[[bool(b) for b in bags]], [b for b in bags if b]
+    words, bags = _word_bags(texts)
+    y, bags = y[[len(b) > 0 for b in bags]], [b for b in bags if len(b)]
     if not (y > 0).any() or not (y < 0).any():
         return Model(np.zeros(_BUCKETS), 1.0, 1.0)
-    landmarks, odds = _landmarks(bags, y)
+    landmarks, odds = _landmarks(bags, y, len(words))
 
-    word, found, weight = _vectors(landmarks)
+    word, found, weight = _vectors([words[i] for i in landmarks])
     known, at = np.unique(found, return_inverse=True)
     basis = np.zeros((len(landmarks), len(known)))
     np.add.at(basis, (word, at), weight)
@@ -154,10 +165,10 @@ def train(texts: list[str | None], toxic: list[bool], share: float = 0.1) -> Mod
     keep = values > 1e-6 * values.max()
     to_features = basis.T @ (axes[:, keep] / np.sqrt(values[keep]))
 
-    def features(words: list[str]) -> np.ndarray:
+    def features(chosen: list[int]) -> np.ndarray:
         parts = []
-        for first in range(0, len(words), 500):  # a dense row for each word, so only some at once
-            some = words[first : first + 500]
+        for first in range(0, len(chosen), ROWS_AT_ONCE):
+            some = [words[i] for i in chosen[first : first + ROWS_AT_ONCE]]
             word, found, weight = _vectors(some)
             at = np.minimum(np.searchsorted(known, found), len(known) - 1)
             hit = known[at] == found
@@ -168,23 +179,22 @@ def train(texts: list[str | None], toxic: list[bool], share: float = 0.1) -> Mod
 
     # A text's worst word stands for it: at first by its odds, then by the machine trained so far.
     # Clean texts keep teaching all words that have ever been their worst.
-    every_word, weights = pa.array([w for b in bags for w in b]), np.zeros(_BUCKETS)
-    ends = np.cumsum([len(b) for b in bags])
-    margins = np.array([odds.get(w, 0.0) for b in bags for w in b])
-    clean: set[str] = set()
+    # A word has the same margin in every text, so each is scored once.
+    every_word, weights, margins = pa.array(words), np.zeros(_BUCKETS), odds
+    clean: set[int] = set()
     for _ in range(ROUNDS):
-        worst = [b[int(np.argmax(margins[end - len(b) : end]))] for b, end in zip(bags, ends)]
+        worst = [int(b[np.argmax(margins[b])]) for b in bags]
         clean |= {w for w, label in zip(worst, y) if label < 0}
         insults = [w for w, label in zip(worst, y) if label > 0 and w not in clean]
         if not insults:
             return Model(np.zeros(_BUCKETS), 1.0, 1.0)
-        names = insults + sorted(clean)
-        solved = _support_vector_machine(features(names), np.repeat([1.0, -1.0], [len(insults), len(clean)]))
+        chosen = insults + sorted(clean)
+        solved = _support_vector_machine(features(chosen), np.repeat([1.0, -1.0], [len(insults), len(clean)]))
         weights[known] = to_features @ solved[:-1]
-        margins = np.concatenate([_worst(some, weights) for _, some in blocks(every_word)])
+        margins = np.concatenate([_worst(some, weights) for _, some in blocks(every_word, SCORED_BYTES)])
 
     # The boundary makes the fewest errors in a corpus of this share.
-    scores = np.maximum.reduceat(margins, ends - [len(b) for b in bags])
+    scores = np.array([margins[b].max() for b in bags])
     order = np.argsort(scores)
     missed = np.cumsum(y[order] > 0) / (y > 0).sum() * share
     alarms = 1 - np.cumsum(y[order] < 0) / (y < 0).sum()

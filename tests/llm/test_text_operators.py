@@ -1,6 +1,7 @@
 """Scans of single texts against plain Python versions, on small rows that each test builds."""
 
 import re
+import tracemalloc
 from itertools import chain
 
 import pytest
@@ -112,6 +113,19 @@ def test_toxicity_knows_insults_with_gaps_and_inserted_characters(spark):
     assert not train([], []).weights.any() and not train(["a"], [True]).weights.any()
 
 
+def test_training_on_toxicity_holds_each_word_once():
+    # Invented words, of which every text has nearly all.
+    usual = " ".join(f"usual{chr(97 + i % 26)}{i}" for i in range(1000))
+    toxic = [i % 4 == 0 for i in range(1000)]
+    texts = [f"{usual} {'grumblewort' if insulting else 'farmer'}" for insulting in toxic]
+    tracemalloc.start()
+    try:
+        assert train(texts, toxic).weights.any()
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("operator", [find_licences, measured])
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(rows(spark, [])).count() == 0
