@@ -12,7 +12,8 @@ those last and picks the few values that it needs before any is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ SIGNATURE_BITS = 128
 MOST_DIFFERENT = 29
 #: Bits of an id's hash by which documents that no pair needs are passed over; at most so many rows are broadcast.
 ID_BUCKETS = 1 << 20
+#: Bytes of sketches or texts that one side of a cell of pairs holds on average.
+CELL_BYTES = 1 << 22
 
 
 def _shingle_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -101,7 +104,9 @@ def _can_share(n_a: Column, left_a: Column, n_b: Column, left_b: Column, percent
 
 
 def _inverted_lists(sketches: DataFrame, classes: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``value, id, n, left, sign1, sign2``: retained values with the documents that have to be looked up by them.
+    """``value, id, n, left, before1, before2, sign1, sign2``: retained values with the documents that have to be looked up by them.
+
+    ``before1`` and ``before2`` are the last two values before it by which the document is looked up too.
 
     Two similar documents share at least ``need`` retained values. If both
     leave out the same-ordered last ``need - 1`` of their values, a shared one
@@ -136,21 +141,28 @@ def _inverted_lists(sketches: DataFrame, classes: DataFrame, counts: np.ndarray,
     chosen = sketches.where("n > 0 AND id IS NOT NULL").select("id", "n", "print1", "print2", "sketch")
     chosen = chosen.mapInArrow(rarest, "id long, n long, print1 long, print2 long, size long, kept array<long>")
     own = chosen.groupBy("n", "print1", "print2").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("kept").alias("kept"))
-    postings = own.select("id", "n", "size", F.posexplode("kept").alias("place", "value"))
-    postings = saved(postings.select("value", "id", "n", (F.col("size") - F.col("place")).alias("left")), "postings")
+    postings = own.select("id", "n", "size", "kept", F.posexplode("kept").alias("place", "value"))
+    earlier = (F.when(F.col("place") >= k, F.get("kept", F.col("place") - k)).alias(f"before{k}") for k in (1, 2))
+    postings = saved(postings.select("value", "id", "n", (F.col("size") - F.col("place")).alias("left"), *earlier), "postings")
     recurring = postings.groupBy("value").agg(F.count("*").alias("df")).where("df > 1").select("value")
-    return postings.join(recurring, "value").join(classes.select("id", "sign1", "sign2"), "id").select("value", "id", "n", "left", "sign1", "sign2")
+    return postings.join(recurring, "value").join(classes.select("id", "sign1", "sign2"), "id").select("value", "id", "n", "left", "before1", "before2", "sign1", "sign2")
 
 
-def _differing(one: str, two: str) -> Column:
+def _differing(one: str, two: str, every: str = "all", some: str = "any") -> Column:
     """Signature bits in which every member of one group differs from every member of another.
 
     ``all`` has the bits that all members of a group set, ``any`` those that some member sets.
+    For a single document ``one``, ``every`` and ``some`` both name its signature.
     """
-    parts = (f"bit_count(({one}.all{k} & ~{two}.any{k}) | ({two}.all{k} & ~{one}.any{k}))" for k in (1, 2))
+    parts = (f"bit_count(({one}.{every}{k} & ~{two}.any{k}) | ({two}.all{k} & ~{one}.{some}{k}))" for k in (1, 2))
     return F.expr(" + ".join(parts))
 
 
+def _found_before(one: str, two: str) -> Column:
+    """Whether both are in the list of an earlier value too."""
+    return F.expr(" OR ".join(f"coalesce({one}.before{k} IN ({two}.before1, {two}.before2), false)" for k in (1, 2)))
+
+
 def _first_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """The smallest member of every list with each of the others."""
     hubs = lists.groupBy("value").agg(F.min(F.struct("id", "n", "left", "sign1", "sign2")).alias("hub"))
@@ -171,14 +183,17 @@ def _open_pairs(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list whose members are not connected yet.
 
     Lists are compared by component first, so that a large group of copies
-    that is already connected makes no pairs.
+    that is already connected makes no pairs. All documents order their values
+    alike, so a pair that shares an earlier value has been found by that one.
     """
-    labelled = lists.join(labels, lists["id"] == labels["node"], "left").select("value", "id", "n", "left", "sign1", "sign2", F.coalesce("component", "id").alias("component"))
+    labelled = lists.join(labels, lists["id"] == labels["node"], "left").select("value", "id", "n", "left", "before1", "before2", "sign1", "sign2", F.coalesce("component", "id").alias("component"))
     mixed = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     labelled = labelled.join(mixed.select("value"), "value")
     groups = labelled.groupBy("value", "component").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.max("left").alias("left"),
         *(f(f"sign{k}").alias(f"{name}{k}") for k in (1, 2) for name, f in (("all", F.bit_and), ("any", F.bit_or))),
+        # Only a value that all members have tells that all their pairs were found.
+        *(F.when((F.min(c) == F.max(c)) & (F.count(c) == F.count("*")), F.min(c)).alias(c) for c in ("before1", "before2")),
     )
     one, two = groups.alias("one"), groups.alias("two")
     # No two members can share more than the most favourable sizes and places of their components allow.
@@ -191,18 +206,24 @@ def _open_pairs(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
         & (F.col("one.least") * percent <= F.col("two.most") * 100)
         & (F.col("two.least") * percent <= F.col("one.most") * 100)
         & can_share
-        & (_differing("one", "two") <= MOST_DIFFERENT),
+        & (_differing("one", "two") <= MOST_DIFFERENT)
+        & ~_found_before("one", "two"),
     )
-    facing = facing.select("one.value", F.col("one.component").alias("component"), F.col("two.component").alias("other"))
-    left = labelled.select("value", "component", F.struct("id", "n", "left", "sign1", "sign2").alias("a"))
-    right = labelled.select("value", F.col("component").alias("other"), F.struct("id", "n", "left", "sign1", "sign2").alias("b"))
+    facing = facing.select("one.value", F.col("one.component").alias("component"), F.col("two.component").alias("other"), F.struct("two.*").alias("two"))
+    member = F.struct("id", "n", "left", "before1", "before2", "sign1", "sign2")
+    left = labelled.select(F.col("value").alias("_value"), F.col("component").alias("_component"), member.alias("a"))
+    right = labelled.select("value", F.col("component").alias("other"), member.alias("b"))
+    # Most members of a large component are unlike the other one, so they are left out before its members join.
+    of_one = (F.col("value") == F.col("_value")) & (F.col("component") == F.col("_component"))
+    unlike = (_differing("a", "two", "sign", "sign") > MOST_DIFFERENT) | _found_before("a", "two")
     return (
-        facing.join(left, ["value", "component"])
+        facing.join(left, of_one & ~unlike).select("value", "other", "a")
         .join(right, ["value", "other"])
         .where(
             _similar_sizes(F.col("a.n"), F.col("b.n"), percent)
             & _can_share(F.col("a.n"), F.col("a.left"), F.col("b.n"), F.col("b.left"), percent)
             & F.expr(f"bit_count(a.sign1 ^ b.sign1) + bit_count(a.sign2 ^ b.sign2) <= {MOST_DIFFERENT}")
+            & ~_found_before("a", "b")
         )
         .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         .distinct()
@@ -216,47 +237,72 @@ def _needed(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", bucket).join(F.broadcast(ids), "bucket", "left_semi").drop("bucket")
 
 
+def _compared(pairs: DataFrame, rows: DataFrame, size: Column, alike: Callable[[pa.Table], Callable[[int, int], bool]]) -> DataFrame:
+    """Pairs ``a, b`` that are alike by their ``rows``, which have an ``id`` and ``size`` bytes.
+
+    Ids are dealt into buckets, and a cell has all pairs between two of them. A
+    row is shuffled once for each cell that needs it and not for each pair, so
+    a large group whose members all resemble each other moves little. ``alike``
+    gets the rows of a cell and returns a test of two row numbers.
+    """
+    rows = _needed(rows, pairs)
+    buckets = int((rows.agg(F.sum(size)).first()[0] or 0) // CELL_BYTES) + 1
+    dealt = pairs.select("a", "b", *(F.pmod(F.xxhash64(c), F.lit(buckets)).alias(f"bucket_{c}") for c in ("a", "b")))
+    wanted = dealt.select(F.col("bucket_a").alias("one"), F.col("bucket_b").alias("two"), F.explode(F.array("a", "b")).alias("id"))
+    held = wanted.distinct().join(rows, "id")
+
+    def compare(pairs: pa.Table, rows: pa.Table) -> pa.Table:
+        similar, at = alike(rows), defaultdict(list)
+        for i, row_id in enumerate(rows["id"].to_pylist()):
+            at[row_id].append(i)
+        found = [any(similar(i, j) for i in at[a] for j in at[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())]
+        return pairs.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+    return dealt.groupBy("bucket_a", "bucket_b").cogroup(held.groupBy("one", "two")).applyInArrow(compare, "a long, b long")
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sketches don't rule out that they are similar.
 
     The smallest hashes are a sample of the union. The larger its part of the
     union, the less chance has a say; sketches that hold the whole sets decide.
     """
-    sketches = _needed(sketches.select("id", "n", "sketch"), pairs)
-    one = sketches.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("one"))
-    two = sketches.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("two"))
-    union = F.slice(F.array_sort(F.array_union("one", "two")), 1, SKETCH_SIZE)
-    shared = F.size(F.array_intersect(F.array_intersect("one", "two"), "union"))
-    share, drawn = percent / 100, F.size("union")
-    # Similar sets have no larger union than this.
-    whole = (F.col("n_a") + F.col("n_b")) / (1 + share)
-    spread = F.sqrt(drawn * share * (1 - share) * F.greatest(whole - drawn, F.lit(0)) / F.greatest(whole - 1, F.lit(1)))
-    return (
-        pairs.join(one, "a").join(two, "b").withColumn("union", union)
-        .where(shared + 1e-6 >= drawn * share - DEVIATIONS * spread).select("a", "b").distinct()
-    )
+    share = percent / 100
+
+    def alike(rows: pa.Table) -> Callable[[int, int], bool]:
+        sizes, kept = rows["n"].to_pylist(), [x.values.to_numpy() for x in rows["sketch"]]
+
+        def similar(i: int, j: int) -> bool:
+            both = np.sort(np.concatenate([kept[i], kept[j]]))
+            again = both[1:] == both[:-1]
+            union = len(both) - np.count_nonzero(again)
+            drawn = min(union, SKETCH_SIZE)
+            # A value that comes twice has as many different ones before it as its place less the repeats so far.
+            twice = np.flatnonzero(again)
+            shared = np.count_nonzero(twice - np.arange(len(twice)) < drawn)
+            # Similar sets have no larger union than this.
+            whole = (sizes[i] + sizes[j]) / (1 + share)
+            spread = (drawn * share * (1 - share) * max(whole - drawn, 0) / max(whole - 1, 1)) ** 0.5
+            return bool(shared + 1e-6 >= drawn * share - DEVIATIONS * spread)
+
+        return similar
+
+    return _compared(pairs, sketches.select("id", "n", "sketch"), F.least("n", F.lit(SKETCH_SIZE)) * 8, alike)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, one = None, None
-        for batch in batches:
-            similar = []
-            for i, a in enumerate(batch.column(0).to_pylist()):
-                if a != last or one is None:
-                    last, one = a, _shingle_set(word_hashes(batch.column(2).slice(i, 1), SPACED).hashes, shingle_words)
-                two = _shingle_set(word_hashes(batch.column(3).slice(i, 1), SPACED).hashes, shingle_words)
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                similar.append(100 * both >= percent * (len(one) + len(two) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    docs = _needed(docs, pairs)
-    # The text of a list's smallest member joins last, so that it isn't shuffled once for each partner.
-    two = docs.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    one = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    return pairs.join(two, "b").join(one, "a").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    def alike(rows: pa.Table) -> Callable[[int, int], bool]:
+        sets = [_shingle_set(word_hashes(text, SPACED).hashes, shingle_words) for text in (rows["text"].slice(i, 1).combine_chunks() for i in range(len(rows)))]
+
+        def similar(i: int, j: int) -> bool:
+            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            return 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both)
+
+        return similar
+
+    return _compared(pairs, docs, F.octet_length("text"), alike)
 
 
 def near_duplicates(

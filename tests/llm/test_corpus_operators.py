@@ -9,11 +9,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from medsupply.llm.chat import format_conversations, read_back
 from medsupply.llm.components import components
-from medsupply.llm.near_duplicates import _likely, _sketches, near_duplicates
+from medsupply.llm.near_duplicates import _compared, _likely, _sketches, near_duplicates
 from medsupply.llm.packing import pack_documents
 from medsupply.llm.sharding import balanced_shards
 from medsupply.llm.token_files import read_token_files, write_token_files
@@ -52,16 +53,7 @@ def test_sketches_that_hold_whole_sets_decide(spark):
     assert [tuple(r) for r in _likely(pairs, _sketches(documents(spark, texts).toDF("id", "text"), 1), 80).collect()] == [(0, 1)]
 
 
-def test_near_duplicates_match_comparing_all_pairs(spark):
-    draw = random.Random(3)
-    texts = [None, "", " ", "one", "ONE", "one two", "two one"]
-    for size in (6, 30, 400):
-        base = [f"w{draw.randrange(10**6)}" for _ in range(size)]
-        for edits in (0, 0, 1, size // 25, size // 15, size // 8):
-            copy = list(base)
-            for at in draw.sample(range(size), edits):
-                copy[at] = f"x{draw.randrange(10**6)}"
-            texts.append(" ".join(copy))
+def assert_like_comparing_all_pairs(spark, texts):
     sets = [frozenset(zip(w, w[1:])) if len(w) > 1 else frozenset([tuple(w)] if w else []) for w in ((t or "").lower().split() for t in texts)]
     group = list(range(len(texts)))
     for a in range(len(texts)):
@@ -74,6 +66,45 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
         assert (row["n_shingles"], row["component_id"], row["kept"]) == (len(sets[i]), group[i], group[i] == i)
 
 
+def test_near_duplicates_match_comparing_all_pairs(spark):
+    draw = random.Random(3)
+    texts = [None, "", " ", "one", "ONE", "one two", "two one"]
+    for size in (6, 30, 400):
+        base = [f"w{draw.randrange(10**6)}" for _ in range(size)]
+        for edits in (0, 0, 1, size // 25, size // 15, size // 8):
+            copy = list(base)
+            for at in draw.sample(range(size), edits):
+                copy[at] = f"x{draw.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    assert_like_comparing_all_pairs(spark, texts)
+
+
+def test_groups_of_look_alikes_match_comparing_all_pairs(spark):
+    # Made-up words; most texts of a group are just too different to be linked.
+    draw, texts = random.Random(5), []
+    for size in (60, 300):
+        base = [f"w{draw.randrange(10**6)}" for _ in range(size)]
+        for _ in range(40):
+            edited = {*draw.sample(range(size), size // 14)}
+            texts.append(" ".join(f"x{draw.randrange(10**6)}" if i in edited else w for i, w in enumerate(base)))
+    draw.shuffle(texts)
+    assert_like_comparing_all_pairs(spark, texts + texts[:3])
+
+
+def test_rows_of_many_pairs_are_compared_from_one_copy(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def alike(rows):
+        seen.add(len(rows))
+        return lambda i, j: rows["n"][i].as_py() % 7 == rows["n"][j].as_py() % 7
+
+    pairs = [(a, b) for b in range(40) for a in range(b)]
+    rows = spark.range(40).selectExpr("id", "id AS n")
+    got = _compared(spark.createDataFrame(pairs, "a long, b long"), rows, F.lit(8), alike).collect()
+    assert sorted(map(tuple, got)) == sorted((a, b) for a, b in pairs if a % 7 == b % 7)
+    assert seen.value == 40
+
+
 def test_token_files_give_back_every_document(spark):
     docs = documents(spark, TEXTS)
     got = read_token_files(write_token_files(docs, WORDS)).orderBy("id").collect()
